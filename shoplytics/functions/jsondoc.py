@@ -96,3 +96,28 @@ def json_field_kind(doc: Column, field: str) -> Column:
         .when(kind.startswith("array"), F.lit("array"))
         .otherwise(kind)
     )
+
+
+@F.pandas_udf(T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("objects", T.ArrayType(T.StringType())),
+]))
+def json_object_list(texts: pd.Series) -> pd.DataFrame:
+    """A JSON file body as its objects: ``kind`` is ``'object'`` (one element) or ``'array'`` (one
+    element per array item, null for items that are not objects); null for any other body."""
+    kinds, objects = [], []
+    for t in texts:
+        try:
+            v = json.loads(t) if t is not None else None
+        except (ValueError, RecursionError):
+            v = None
+        if isinstance(v, dict):
+            kinds.append("object")
+            objects.append([_dump(v)])
+        elif isinstance(v, list):
+            kinds.append("array")
+            objects.append([_dump(x) if isinstance(x, dict) else None for x in v])
+        else:
+            kinds.append(None)
+            objects.append(None)
+    return pd.DataFrame({"kind": kinds, "objects": objects})
