@@ -1,7 +1,10 @@
 """Data-quality checks over the warehouse models.
 
-A rule is ``(table, column, check, severity)`` with check ``not_null`` or ``unique``. All not-null
-rules of one table are evaluated in a single aggregate; each uniqueness rule is one grouped count.
+A rule is ``(table, column, check, severity)`` with check ``not_null`` or ``unique``. All rules of
+one table are evaluated in a single pass over it: when the table has one uniqueness rule, the rows are
+grouped by that column with per-group null counts of the other checked columns (partially aggregated
+before the shuffle), and one small aggregate over the groups gives every failure count. A table that is
+an unmaterialised view is therefore computed once for all of its rules, not once per rule.
 """
 
 from __future__ import annotations
@@ -120,24 +123,54 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def check_table(df: DataFrame, not_null: Sequence[str], unique: str | None) -> DataFrame:
+    """``column, check, failures`` for the given not-null columns and at most one uniqueness column,
+    from one pass over ``df``.
+
+    Grouping by the unique column keeps one row per distinct value with its row count and the
+    null counts of the not-null columns; the groups then give each not-null failure (sum of the
+    group null counts, or for the unique column itself the size of its null group) and the unique
+    failure (non-null groups with more than one row).
+    """
+    not_null = list(dict.fromkeys(not_null))
+    if unique is None:
+        return check_not_null(df, not_null).select("column", F.lit("not_null").alias("check"), "failures")
+    others = [c for c in not_null if c != unique]
+    groups = df.groupBy(unique).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(others)],
+    )
+    key_null = F.col(unique).isNull()
+    totals = groups.agg(
+        count_if(~key_null & (F.col("_rows") > 1)).alias("_dup"),
+        F.coalesce(F.sum(F.when(key_null, F.col("_rows"))), F.lit(0)).cast("long").alias("_key_nulls"),
+        *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).cast("long").alias(f"_n{i}") for i in range(len(others))],
+    )
+    entries = [f"'{unique}', 'unique', _dup"]
+    if unique in not_null:
+        entries.append(f"'{unique}', 'not_null', _key_nulls")
+    entries += [f"'{c}', 'not_null', _n{i}" for i, c in enumerate(others)]
+    return totals.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (column, check, failures)")
+
+
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] | None = None) -> DataFrame:
     """``table, column, check, severity, failures, passed`` for every rule."""
     rules = list(rules) if rules is not None else default_rules()
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
+        if r.check not in ("not_null", "unique"):
+            raise ValueError(f"unknown check {r.check!r}")
         by_table.setdefault(r.table, []).append(r)
     for table, trs in by_table.items():
         df = tables[table]
-        nn = [r for r in trs if r.check == "not_null"]
-        if nn:
-            cols = list(dict.fromkeys(r.column for r in nn))
-            parts.append(check_not_null(df, cols).select(F.lit(table).alias("table"), "column", F.lit("not_null").alias("check"), "failures"))
-        for r in trs:
-            if r.check == "unique":
-                parts.append(check_unique(df, r.column).select(F.lit(table).alias("table"), "column", F.lit("unique").alias("check"), "failures"))
-            elif r.check != "not_null":
-                raise ValueError(f"unknown check {r.check!r}")
+        nn = [r.column for r in trs if r.check == "not_null"]
+        uniques = list(dict.fromkeys(r.column for r in trs if r.check == "unique"))
+        first = uniques[0] if uniques else None
+        if nn or first:
+            parts.append(check_table(df, nn, first).select(F.lit(table).alias("table"), "column", "check", "failures"))
+        for column in uniques[1:]:
+            parts.append(check_unique(df, column).select(F.lit(table).alias("table"), "column", F.lit("unique").alias("check"), "failures"))
     spark = next(iter(tables.values())).sparkSession
     severities = spark.createDataFrame(
         [(r.table, r.column, r.check, r.severity) for r in rules],
