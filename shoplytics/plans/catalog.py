@@ -23,7 +23,7 @@ def _folder(spark: SparkSession, purpose: str, out: str | None) -> str:
 
 def extract_scripts_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed JavaScript bodies of every stored page, in document order."""
-    return X.extract_scripts(X.stored_pages(RawTables(spark, root).page_fetches))
+    return X.extract_scripts(X.page_bodies(RawTables(spark, root).page_fetches), unique=True)
 
 
 def extract_embedded_product_job(spark: SparkSession, root: str) -> DataFrame:
