@@ -54,8 +54,12 @@ def storefront_hosts(hosts: DataFrame, brand: str) -> DataFrame:
 
 def harvest_product_ids(events: DataFrame, size: int = SHARD_SIZE, types: Iterable[str] = PRODUCT_EVENT_TYPES) -> DataFrame:
     """Distinct product ids (as text) of product events, sorted and split into shards of ``size``."""
-    ids = resolve_product_id(events, types).select("product_id").distinct()
-    return shard_keys(ids, "product_id", size)
+    return shard_keys(harvested_ids(events, types), "product_id", size)
+
+
+def harvested_ids(events: DataFrame, types: Iterable[str] = PRODUCT_EVENT_TYPES) -> DataFrame:
+    """Distinct product ids (as text) of product events, unsharded."""
+    return resolve_product_id(events, types).select("product_id").distinct()
 
 
 def new_hosts(events: DataFrame, types: Iterable[str] = HOST_EVENT_TYPES) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplytics.operators import catalog as cat
 from shoplytics.operators import crawl
 from shoplytics.operators import extract as X
-from shoplytics.plans.crawl import frontier_frame
+from shoplytics.operators.discovery import harvested_ids
+from shoplytics.plans.crawl import storefront_host_frame
 from shoplytics.session import run_folder
 from shoplytics.sources.export import export_catalog, write_json_lines
 from shoplytics.sources.tables import RawTables
@@ -98,20 +99,28 @@ def export_catalog_job(spark: SparkSession, root: str, out: str | None = None) -
 def crawl_catalog_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole catalogue crawl over stored responses.
 
-    Pending tasks of the frontier select which stored fetches belong to this run; their outcomes
-    update the ledger (a new snapshot), saved records are merged into the result set (a new
-    snapshot), and the merged results are read as documents and reduced to one per product id.
-    Returns one row per product id of the catalogue.
+    The run's tasks are the pending frontier tasks: listed host, harvested id, no success in the
+    current ledger. The storefront host list is written once and read back, like a crawler's host list. Membership is decided by semi-joins, so the host by id frontier is never built,
+    and page bodies are filtered only by the broadcast host list, inside the scan. Fetch outcomes
+    are classified per task, narrowed to pending tasks and written once; the ledger update (a new
+    snapshot) and the result records both read them. Saved records are merged into the result set
+    (a new snapshot), and the merged results are read as documents and reduced to one per product
+    id. Returns one row per product id of the catalogue.
     """
     raw = RawTables(spark, root)
     folder = _folder(spark, "crawl_catalog", out)
+    storefront_host_frame(spark, root).write.mode("errorifexists").parquet(f"{folder}/hosts")
+    hosts = spark.read.parquet(f"{folder}/hosts")
+    fetches = crawl.on_listed_hosts(raw.page_fetches, hosts)
     current = crawl.upsert_ledger(raw.crawl_ledger)
-    pending = crawl.pending_tasks(frontier_frame(spark, root), current).select(*crawl.TASK)
-    run_fetches = raw.page_fetches.join(pending, crawl.TASK, "left_semi")
-    crawl.update_ledger_from_fetches(raw.crawl_ledger, run_fetches).write.mode("errorifexists").parquet(
+    outcomes = crawl.in_frontier(crawl.classify_fetch_outcomes(fetches), hosts, harvested_ids(raw.shop_events))
+    pending = outcomes.join(crawl.successful_tasks(current), crawl.TASK, "left_anti")
+    pending.write.mode("errorifexists").parquet(f"{folder}/outcomes")
+    pending = spark.read.parquet(f"{folder}/outcomes")
+    crawl.update_ledger_from_outcomes(raw.crawl_ledger, pending).write.mode("errorifexists").parquet(
         f"{folder}/ledger"
     )
-    records = cat.crawl_result_records(run_fetches)
+    records = cat.crawl_result_records(fetches, outcomes=pending)
     merged = cat.save_crawl_results(raw.result_files, records)
     merged.write.mode("errorifexists").parquet(f"{folder}/results")
     stored = spark.read.parquet(f"{folder}/results").select(

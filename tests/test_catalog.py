@@ -93,3 +93,45 @@ def test_save_crawl_results(spark, folder):
 def test_export_catalog_counts(spark, folder):
     n = K.dedupe_products_job(spark, folder).count()
     assert {tuple(r) for r in K.export_catalog_job(spark, folder).collect()} == {("jsonl", n), ("csv", n)}
+
+
+def test_crawl_catalog_matches_the_frontier_route(spark, folder, tmp_path):
+    """The catalogue crawl decides its tasks by semi-joins; the plain route builds the frontier,
+    takes its pending tasks and semi-joins the stored fetches with them. Both must agree on the
+    ledger writes, the result set and the catalogue."""
+    from pyspark.sql import functions as F
+
+    from shoplytics.operators import catalog as cat
+    from shoplytics.operators import crawl
+    from shoplytics.sources.tables import RawTables
+
+    out = str(tmp_path / "run")
+    got_products = sorted((tuple(r) for r in K.crawl_catalog_job(spark, folder, out).collect()), key=repr)
+
+    raw = RawTables(spark, folder)
+    pending = crawl.pending_tasks(C.frontier_frame(spark, folder), crawl.upsert_ledger(raw.crawl_ledger))
+    run_fetches = raw.page_fetches.join(pending.select(*crawl.TASK), crawl.TASK, "left_semi")
+
+    def ledger_rows(df):
+        return sorted((tuple(r) for r in df.select(*crawl.TASK, "status", "timestamp", "from_run").collect()), key=repr)
+
+    want_ledger = crawl.update_ledger_from_fetches(raw.crawl_ledger, run_fetches)
+    assert ledger_rows(spark.read.parquet(f"{out}/crawl_catalog/ledger")) == ledger_rows(want_ledger)
+
+    merged = cat.save_crawl_results(raw.result_files, cat.crawl_result_records(run_fetches))
+    got_results = spark.read.parquet(f"{out}/crawl_catalog/results")
+    assert sorted(tuple(r) for r in got_results.select(*crawl.TASK, "source").collect()) == sorted(
+        tuple(r) for r in merged.select(*crawl.TASK, "source").collect()
+    )
+
+    stored = merged.select(
+        F.concat(F.lit("results/"), F.col("domain"), F.lit("_"), F.col("product_id"), F.lit(".json")).alias("path"),
+        F.col("record").alias("body"),
+    )
+    docs, _ = cat.load_result_files(stored)
+    want_products = sorted(
+        (tuple(r) for r in cat.dedupe_products(docs).select("product_id", "path", "element_index", "status").collect()),
+        key=repr,
+    )
+    assert got_products == want_products
+    assert len(got_products) > 0
