@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from shoplytics.functions.dates import iso_utc
 from shoplytics.functions.jsondoc import cleaned_document, json_field_kind, json_field_text, json_object_text
 from shoplytics.operators.cleaning import HOST_EVENT_TYPES
 
@@ -84,3 +85,29 @@ def document_id_counts(lines: DataFrame) -> DataFrame:
         F.count_distinct(ids).alias("distinct_ids"),
         F.coalesce(F.sum(F.when(F.col("good"), 0).otherwise(1)), F.lit(0)).cast("long").alias("bad_rows"),
     )
+
+
+def _json_safe(col: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return iso_utc(col)
+    if isinstance(dtype, T.StructType):
+        fields = [_json_safe(col[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(col.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(col, lambda x: _json_safe(x, dtype.elementType))
+    if isinstance(dtype, T.MapType):
+        return F.transform_values(col, lambda _k, v: _json_safe(v, dtype.valueType))
+    return col
+
+
+def json_safe_columns(df: DataFrame, id_columns: Iterable[str] = ("_id",)) -> DataFrame:
+    """``df`` with the given id columns as text and every timestamp, at any depth of structs, arrays
+    and map values, as ISO-8601 text in UTC (see ``iso_utc``). Names, order and nulls are kept;
+    everything runs as column expressions."""
+    ids = set(id_columns)
+    return df.select(
+        *[
+            (F.col(f.name).cast("string") if f.name in ids else _json_safe(F.col(f.name), f.dataType)).alias(f.name)
+            for f in df.schema.fields
+        ]
+    )

@@ -137,3 +137,48 @@ def test_export_collections_counts(spark, folder):
     got = {r.dataset: r.rows_written for r in D.export_collections_job(spark, folder).collect()}
     for name in ("shop_events", "ip_places", "product_catalog", "result_files"):
         assert got[name] == pq.read_metadata(os.path.join(folder, f"{name}.parquet")).num_rows
+
+
+def test_json_safe_columns_at_any_depth(spark):
+    import datetime as dt
+
+    from shoplytics.operators.documents import json_safe_columns
+
+    utc = dt.timezone.utc
+    a = dt.datetime(2024, 4, 16, 9, 30, 0, tzinfo=utc)
+    b = dt.datetime(2024, 4, 16, 9, 30, 0, 120, tzinfo=utc)
+    c = dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=utc)
+    rows = [
+        (1, a, (b, "x", [a, None]), [(c,), None], {"k": b, "n": None}),
+        (2, None, None, None, None),
+        (3, c, (None, None, []), [], {}),
+    ]
+    schema = (
+        "_id long, ts timestamp, s struct<t: timestamp, label: string, ts_list: array<timestamp>>, "
+        "events array<struct<at: timestamp>>, seen map<string, timestamp>"
+    )
+    df = spark.createDataFrame(rows, schema)
+    out = json_safe_columns(df)
+    assert out.columns == df.columns
+    assert dict(out.dtypes)["_id"] == "string"
+
+    def iso(v):
+        return None if v is None else v.astimezone(utc).isoformat()
+
+    want = [
+        ("1", iso(a), (iso(b), "x", [iso(a), None]), [(iso(c),), None], {"k": iso(b), "n": None}),
+        ("2", None, None, None, None),
+        ("3", iso(c), (None, None, []), [], {}),
+    ]
+
+    def plain(v):
+        if hasattr(v, "asDict"):
+            return tuple(plain(x) for x in v)
+        if isinstance(v, list):
+            return [plain(x) for x in v]
+        if isinstance(v, dict):
+            return {k: plain(x) for k, x in v.items()}
+        return v
+
+    got = sorted((plain(r) for r in out.collect()), key=lambda r: r[0])
+    assert got == want
