@@ -7,7 +7,7 @@ each run (core tables and marts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 RAW_TABLES = (
     "shop_events",
@@ -46,6 +46,20 @@ class RawTables:
         return self._cache[name]
 
 
+def read_file_bodies(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """``path, body`` of every file under ``folder`` (sub-folders included) whose name matches
+    ``glob``: one row per file with its whole UTF-8 text, in the shape of the ``result_files`` table,
+    so a crawler's folder of result files feeds the same ingest as the stored table. Files are read
+    in parallel, one split per file."""
+    return (
+        spark.read.option("wholetext", "true")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .text(folder)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    )
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a temporary view (the staging layer) and return it."""
     df.createOrReplaceTempView(name)

@@ -135,3 +135,33 @@ def test_crawl_catalog_matches_the_frontier_route(spark, folder, tmp_path):
     )
     assert got_products == want_products
     assert len(got_products) > 0
+
+
+def test_result_files_read_from_a_folder(spark, tmp_path):
+    """A folder of result files gives the same documents as the stored table would: an object file
+    one document, an array file one per object element, broken and non-JSON files none."""
+    from shoplytics.operators import catalog as cat
+    from shoplytics.sources.tables import read_file_bodies
+
+    (tmp_path / "sub").mkdir()
+    files = {
+        "h1.example_10.json": '{"product_id": 10, "name": "Ring"}',
+        "h1.example_11.json": '[{"product_id": "11", "status": "not_found"}, 5, {"name": "x"}]',
+        "h2.example_12.json": '{"product_id": 12,',
+        "notes.txt": '{"product_id": 13}',
+        "sub/h3.example_14.json": '{"product_id": 14.5, "name": "Chain é"}',
+    }
+    for name, body in files.items():
+        (tmp_path / name).write_text(body, encoding="utf-8")
+    docs, rejected = cat.load_result_files(read_file_bodies(spark, str(tmp_path)))
+    got = sorted(
+        (r.path.rsplit("/", 1)[-1], r.element_index, r.product_id, r.id_kind, r.status)
+        for r in docs.select("path", "element_index", "product_id", "id_kind", "status").collect()
+    )
+    assert got == [
+        ("h1.example_10.json", 0, "10", "number", None),
+        ("h1.example_11.json", 1, "11", "string", "not_found"),
+        ("h1.example_11.json", 3, None, None, None),
+        ("h3.example_14.json", 0, "14.5", "number", None),
+    ]
+    assert [r.path.rsplit("/", 1)[-1] for r in rejected.collect()] == ["h2.example_12.json"]
