@@ -141,12 +141,18 @@ def ledger_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return crawl.ledger_status_counts(current_ledger_frame(spark, root))
 
 
-def crawl_progress_job(spark: SparkSession, root: str) -> DataFrame:
-    return crawl.crawl_progress(frontier_frame(spark, root), current_ledger_frame(spark, root))
+def crawl_progress_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    """Run summary of the storefront frontier, counted from the host and id lists and the ledger."""
+    return crawl.crawl_progress(
+        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
+    )
 
 
-def pending_by_shard_job(spark: SparkSession, root: str) -> DataFrame:
-    return crawl.pending_by_shard(frontier_frame(spark, root), current_ledger_frame(spark, root))
+def pending_by_shard_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    """Tasks, completed and pending tasks per product-id shard, for dispatching one shard per run."""
+    return crawl.pending_by_shard(
+        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
+    )
 
 
 def classify_fetch_outcomes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -54,3 +54,41 @@ def test_shards_partition_ids_whatever_the_partitioning(spark, root):
         ordered = sorted(r.k for r in rows)
         by_key = {r.k: r.shard for r in rows}
         assert [by_key[k] for k in ordered] == [i // 1000 + 1 for i in range(len(ordered))]
+
+
+def test_progress_counts_match_the_built_frontier(spark):
+    """Counts taken from the lists equal counts over the materialised host x id product, also with a
+    repeated host, a repeated id and ledger tasks outside the frontier."""
+    from shoplytics.operators import crawl
+
+    hosts = spark.createDataFrame([("a.example",), ("b.example",), ("b.example",), ("c.example",)], "domain string")
+    ids = spark.createDataFrame(
+        [("1", 1), ("2", 1), ("2", 1), ("3", 2), ("4", 2), ("5", 3)], "product_id string, shard long"
+    )
+    ledger = spark.createDataFrame(
+        [
+            ("a.example", "1", "success"), ("b.example", "2", "success"), ("c.example", "3", "failed"),
+            ("a.example", "4", "error"), ("b.example", "5", "success"), ("z.example", "1", "success"),
+            ("a.example", "9", "success"), ("c.example", "5", None),
+        ],
+        "domain string, product_id string, status string",
+    )
+    status = {(d, p): s for d, p, s in ledger.collect()}
+    pairs = [(d, p, sh) for (d,) in hosts.collect() for p, sh in ids.collect()]
+    done = [t for t in pairs if status.get(t[:2]) == "success"]
+    failed = [t for t in pairs if status.get(t[:2]) in ("failed", "error")]
+    want = [(len(pairs), len(done), len(failed), len(pairs) - len(done) - len(failed))]
+    assert_same_rows(crawl.crawl_progress(hosts, ids, ledger), want)
+
+    shards = sorted({sh for _, sh in ids.collect()})
+    want_shards = []
+    for sh in shards:
+        tasks = sum(1 for t in pairs if t[2] == sh)
+        completed = sum(1 for t in done if t[2] == sh)
+        distinct_ids = len({p for p, s in ids.collect() if s == sh})
+        want_shards.append((sh, distinct_ids, tasks, completed, tasks - completed))
+    assert_same_rows(crawl.pending_by_shard(hosts, ids, ledger), want_shards)
+
+    no_hosts = hosts.where("false")
+    assert_same_rows(crawl.crawl_progress(no_hosts, ids, ledger), [(0, 0, 0, 0)])
+    assert crawl.pending_by_shard(no_hosts, ids, ledger).count() == 0
