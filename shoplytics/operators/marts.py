@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shoplytics.operators.relational import attach_overall_average, grand_total
+from shoplytics.operators.relational import attach_overall_average, bounded_broadcast, global_positions, grand_total
 
 PLACEHOLDER_GENDERS = ("Unknown", "false")
+# Places of the location dimension are bounded by the world's cities and regions; beyond this many the
+# country lookup stays a shuffle join.
+MAX_BROADCAST_PLACES = 2_000_000
 
 
 def total_revenue(fact: DataFrame) -> DataFrame:
@@ -110,3 +113,44 @@ def top_products(fact: DataFrame, dim_products: DataFrame, k: int = 10) -> DataF
         F.col("_line.line_total_usd").alias("line_total_usd"),
     )
     return joined.orderBy(F.col("line_total_usd").desc_nulls_last(), F.col("product_key").asc()).limit(k)
+
+
+def revenue_by_country(fact: DataFrame, dim_ip_location: DataFrame) -> DataFrame:
+    """Per country of the location dimension: total USD revenue and distinct orders.
+
+    A location key is derived from the country name, so each key belongs to one country; the key to
+    country lookup is broadcast after its size is checked. Lines are reduced to one row per
+    (country, order) before the final per-country aggregate, so a country holding most orders is
+    summed by many tasks. Fact rows whose location has no dimension row are not counted (see
+    ``quality.orphan_fact_rows``); all ``-1`` orders of a country count as one.
+    """
+    countries = bounded_broadcast(
+        dim_ip_location.select("location_key", "country_name").distinct(), MAX_BROADCAST_PLACES
+    )
+    per_order = (
+        fact.select("location_key", "order_key", "line_total_usd")
+        .join(countries, "location_key")
+        .groupBy("country_name", "order_key")
+        .agg(F.sum("line_total_usd").alias("_revenue"))
+    )
+    return per_order.groupBy("country_name").agg(
+        F.sum("_revenue").alias("total_revenue_usd"),
+        F.count(F.lit(1)).cast("long").alias("orders"),
+    )
+
+
+def product_revenue_rank(fact: DataFrame) -> DataFrame:
+    """Each product's total USD revenue over all its lines, with its rank: 1 for the largest revenue,
+    products without any revenue value last, equal revenue ordered by product key.
+
+    Revenue is summed per product with partial aggregation, and ranks are global positions computed
+    over range partitions (``global_positions``), not a window over one partition.
+    """
+    per_product = fact.groupBy("product_key").agg(
+        F.sum("line_total_usd").alias("total_revenue_usd"),
+        F.count(F.lit(1)).cast("long").alias("lines"),
+    )
+    order = [F.col("total_revenue_usd").desc_nulls_last(), F.col("product_key").asc_nulls_last()]
+    return global_positions(per_product, order, "revenue_rank").select(
+        "product_key", "total_revenue_usd", "lines", "revenue_rank"
+    )

@@ -214,3 +214,36 @@ def check_joinability(events: DataFrame, geo: DataFrame, dim_products: DataFrame
         .select("product_key", "ip", "location_key")
         .distinct()
     )
+
+
+# Fact key columns and the dimension each one refers to.
+FACT_DIMENSION_KEYS = (
+    ("user_key", "dim_user"),
+    ("product_key", "dim_products"),
+    ("date_key", "dim_date"),
+    ("location_key", "dim_ip_location"),
+)
+
+
+def orphan_fact_rows(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact key column: fact rows whose key has no row in its dimension, and how many distinct
+    non-null such keys there are (a null key never matches).
+
+    The fact is reduced to one row per key with its row count before the anti-join, so a hot key
+    (the guest user ``-1``) is one row on the join and the dimension's key list is the other side.
+    """
+    parts = []
+    for column, dim_name in FACT_DIMENSION_KEYS:
+        per_key = fact.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+        known = dimensions[dim_name].select(column).distinct()
+        missing = per_key.join(known, column, "left_anti")
+        parts.append(
+            missing.agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count(column).cast("long").alias("orphan_keys"),
+            ).select(F.lit(column).alias("key_column"), F.lit(dim_name).alias("dimension"), "orphan_rows", "orphan_keys")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

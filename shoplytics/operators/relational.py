@@ -1,4 +1,5 @@
-"""Generic relational building blocks: keyed deduplication, top-k, shards, guarded broadcasts."""
+"""Generic relational building blocks: keyed deduplication, top-k, global positions, shards, guarded
+broadcasts."""
 
 from __future__ import annotations
 
@@ -100,40 +101,37 @@ def append_documents(target: DataFrame, new: DataFrame) -> DataFrame:
     return target.unionByName(new, allowMissingColumns=True)
 
 
-def shard_keys(
-    keys: DataFrame,
-    key: str,
-    size: int,
-    shard_column: str = "shard",
+def global_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "position",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Number the distinct keys by ascending text and split them into shards of exactly ``size``
-    (the last one shorter), numbered from 1.
+    """``df`` with ``name``: each row's 1-based position under ``order``, which must be a total order.
 
-    The keys are range-partitioned and sorted within partitions, and each row gets its position in
-    its partition; that step is checkpointed to the cluster's checkpoint folder so the partition
-    boundaries are fixed before rows are counted. The per-partition counts (one row per partition)
-    give each partition's starting offset, which is broadcast back. No step ranks all keys in one
-    task.
+    The rows are range-partitioned on ``order`` and sorted within partitions, and each row gets its
+    position in its partition; that step is checkpointed to the cluster's checkpoint folder so the
+    partition boundaries are fixed before rows are counted. The per-partition counts (one row per
+    partition) give each partition's starting offset, which is broadcast back. No step orders all
+    rows in one task.
     """
-    spark = keys.sparkSession
+    spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = (
-        keys.select(key)
-        .distinct()
-        .repartitionByRange(n, key)
-        .sortWithinPartitions(key)
+    columns = df.columns
+    placed = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     local_bits = (1 << 33) - 1
-    positioned = positioned.select(
-        key,
+    placed = placed.select(
+        *columns,
         F.shiftright("_mid", 33).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit(local_bits)).alias("_local"),
     )
-    counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         F.coalesce(
@@ -141,11 +139,23 @@ def shard_keys(
             F.lit(0),
         ).alias("_offset"),
     )
-    ranked = positioned.join(F.broadcast(offsets), "_part")
-    position = F.col("_offset") + F.col("_local") + 1
-    return ranked.select(
+    ranked = placed.join(F.broadcast(offsets), "_part")
+    return ranked.select(*columns, (F.col("_offset") + F.col("_local") + 1).cast("long").alias(name))
+
+
+def shard_keys(
+    keys: DataFrame,
+    key: str,
+    size: int,
+    shard_column: str = "shard",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number the distinct keys by ascending text and split them into shards of exactly ``size``
+    (the last one shorter), numbered from 1; positions come from ``global_positions``."""
+    positioned = global_positions(keys.select(key).distinct(), [F.col(key).asc()], "_pos", partitions)
+    return positioned.select(
         key,
-        (F.floor((position - 1) / F.lit(size)) + 1).cast("long").alias(shard_column),
+        (F.floor((F.col("_pos") - 1) / F.lit(size)) + 1).cast("long").alias(shard_column),
     )
 
 

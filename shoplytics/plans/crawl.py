@@ -177,3 +177,11 @@ def resume_pending_tasks_job(spark: SparkSession, root: str) -> DataFrame:
     return crawl.pending_tasks(frontier_frame(spark, root), updated_ledger_frame(spark, root)).select(
         *crawl.FRONTIER_COLUMNS
     )
+
+
+def shard_progress_after_run_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    """Tasks, completed and pending tasks per shard once this run's stored outcomes are in the ledger,
+    to pick the next shard to dispatch."""
+    return crawl.pending_by_shard(
+        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), updated_ledger_frame(spark, root)
+    )

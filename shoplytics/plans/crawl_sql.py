@@ -176,3 +176,11 @@ WHERE NOT EXISTS (
   SELECT 1 FROM updated u WHERE u.domain = f.domain AND u.product_id = f.product_id AND u.status = 'success'
 )
 """
+
+SHARD_PROGRESS_AFTER_RUN_SQL = f"""WITH {_HOSTS}, {_UPDATED},
+j AS (SELECT f.*, u.status FROM frontier f LEFT JOIN updated u USING (domain, product_id))
+SELECT shard, CAST(count(DISTINCT product_id) AS BIGINT) AS product_ids, CAST(count(*) AS BIGINT) AS tasks,
+       CAST(count(*) FILTER (WHERE status = 'success') AS BIGINT) AS completed,
+       CAST(count(*) - count(*) FILTER (WHERE status = 'success') AS BIGINT) AS pending
+FROM j GROUP BY shard
+"""

@@ -190,6 +190,17 @@ def top_products_job(spark: SparkSession, root: str, out: str | None = None) ->
     return publish_table(df, _out(spark, out), "top_products", NAMESPACE, order_by=order, files=1)
 
 
+def revenue_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total USD revenue and distinct orders per country of the location dimension."""
+    m = Models(spark, root)
+    return marts.revenue_by_country(m.fact_sales_order(), m.dim_ip_location())
+
+
+def product_revenue_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's total USD revenue and its revenue rank."""
+    return marts.product_revenue_rank(Models(spark, root).fact_sales_order())
+
+
 # ----------------------------------------------------------------------------- checks
 
 def repeated_sales_keys_job(spark: SparkSession, root: str) -> DataFrame:
@@ -208,6 +219,18 @@ def check_joinability_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_joinability(m.raw.shop_events, m.raw.ip_places, m.dim_products())
 
 
+def orphan_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose user, product, date or location key has no dimension row, per key column."""
+    m = Models(spark, root)
+    dims = {
+        "dim_user": m.dim_user(),
+        "dim_products": m.dim_products(),
+        "dim_date": m.dim_date(),
+        "dim_ip_location": m.dim_ip_location(),
+    }
+    return quality.orphan_fact_rows(m.fact_sales_order(), dims)
+
+
 # ----------------------------------------------------------------------------- whole build
 
 BUILD_ORDER = (

@@ -264,3 +264,44 @@ def _localized(x: str) -> str:
 
 
 FACT_SALES_LOCALIZED_PRICES_SQL = FACT_SALES_ORDER_SQL.replace(_num("i.item.price"), _localized("i.item.price"))
+
+REVENUE_BY_COUNTRY_SQL = f"""WITH {_BASE}
+SELECT d.country_name, sum(f.line_total_usd) AS total_revenue_usd, CAST(count(DISTINCT f.order_key) AS BIGINT) AS orders
+FROM fact_sales_order f JOIN (SELECT DISTINCT location_key, country_name FROM dim_ip_location) d
+  ON f.location_key = d.location_key
+GROUP BY d.country_name
+"""
+
+PRODUCT_REVENUE_RANK_SQL = f"""WITH {_BASE}
+SELECT product_key, total_revenue_usd, lines,
+       CAST(row_number() OVER (ORDER BY total_revenue_usd DESC NULLS LAST, product_key NULLS LAST) AS BIGINT) AS revenue_rank
+FROM (
+  SELECT product_key, sum(line_total_usd) AS total_revenue_usd, CAST(count(*) AS BIGINT) AS lines
+  FROM fact_sales_order GROUP BY product_key
+)
+"""
+
+ORPHAN_FACT_ROWS_SQL = f"""WITH {_BASE}, {_USER_PAIRS.strip()},
+dim_user AS (SELECT user_key FROM pairs GROUP BY user_key HAVING count(*) = 1),
+checks AS (
+  SELECT 'user_key' AS key_column, 'dim_user' AS dimension, f.user_key AS k,
+         f.user_key IN (SELECT user_key FROM dim_user) AS known FROM fact_sales_order f
+  UNION ALL
+  SELECT 'product_key', 'dim_products', f.product_key,
+         f.product_key IN (SELECT product_key FROM dim_products) FROM fact_sales_order f
+  UNION ALL
+  SELECT 'date_key', 'dim_date', f.date_key, f.date_key IN (SELECT date_key FROM dim_date) FROM fact_sales_order f
+  UNION ALL
+  SELECT 'location_key', 'dim_ip_location', f.location_key,
+         f.location_key IN (SELECT location_key FROM dim_ip_location) FROM fact_sales_order f
+),
+names AS (
+  SELECT * FROM (VALUES ('user_key', 'dim_user'), ('product_key', 'dim_products'), ('date_key', 'dim_date'),
+                        ('location_key', 'dim_ip_location')) t(key_column, dimension)
+)
+SELECT n.key_column, n.dimension,
+       CAST(count(c.k IS NULL OR NOT c.known OR NULL) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT CASE WHEN c.k IS NOT NULL AND NOT c.known THEN c.k END) AS BIGINT) AS orphan_keys
+FROM names n LEFT JOIN checks c USING (key_column, dimension)
+GROUP BY n.key_column, n.dimension
+"""

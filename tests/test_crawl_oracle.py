@@ -25,6 +25,7 @@ CASES = [
     ("classify_fetch_outcomes", C.classify_fetch_outcomes_job, S.CLASSIFY_FETCH_OUTCOMES_SQL, False),
     ("update_ledger_from_fetches", C.update_ledger_from_fetches_job, S.UPDATE_LEDGER_FROM_FETCHES_SQL, False),
     ("resume_pending_tasks", C.resume_pending_tasks_job, S.RESUME_PENDING_TASKS_SQL, False),
+    ("shard_progress_after_run", C.shard_progress_after_run_job, S.SHARD_PROGRESS_AFTER_RUN_SQL, False),
 ]
 
 

@@ -31,6 +31,9 @@ CASES = [
     ("top_products", W.top_products_job, S.TOP_PRODUCTS_SQL, True),
     ("repeated_sales_keys", W.repeated_sales_keys_job, S.REPEATED_SALES_KEYS_SQL, False),
     ("check_joinability", W.check_joinability_job, S.CHECK_JOINABILITY_SQL, False),
+    ("revenue_by_country", W.revenue_by_country_job, S.REVENUE_BY_COUNTRY_SQL, False),
+    ("product_revenue_rank", W.product_revenue_rank_job, S.PRODUCT_REVENUE_RANK_SQL, False),
+    ("orphan_fact_rows", W.orphan_fact_rows_job, S.ORPHAN_FACT_ROWS_SQL, False),
 ]
 
 
@@ -42,3 +45,20 @@ def test_matches_sql(spark, root, duck, name, job, sql, ordered):
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_root, duck_odd, name, job, sql, ordered):
     assert_same_rows(job(spark, odd_root), duck_odd.execute(sql).fetchall(), ordered=ordered)
+
+
+def test_global_positions_follow_the_order_whatever_the_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from shoplytics.operators.relational import global_positions
+
+    # Many equal values, a null and negative numbers, so ties are cut by the second order term.
+    df = spark.range(0, 5003).selectExpr(
+        "id", "CASE WHEN id = 17 THEN NULL ELSE (id * 7919) % 101 - 50 END AS v"
+    )
+    rows = df.collect()
+    want = sorted(rows, key=lambda r: (r.v is None, -(r.v or 0), r.id))
+    for parts in (1, 4, 13):
+        got = global_positions(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], "pos", partitions=parts)
+        by_id = {r.id: r.pos for r in got.collect()}
+        assert [by_id[r.id] for r in want] == list(range(1, len(want) + 1))
