@@ -63,16 +63,11 @@ def filter_checkouts(events: DataFrame) -> DataFrame:
 
 
 def _narrow_cart():
-    # Only the four item fields the warehouse uses, so the option arrays are never materialised.
-    return F.transform(
-        "cart_products",
-        lambda x: F.struct(
-            x["product_id"].alias("product_id"),
-            x["amount"].alias("amount"),
-            x["price"].alias("price"),
-            x["currency"].alias("currency"),
-        ),
-    )
+    # Only the four item fields the warehouse uses. Taking each field as an array of its own
+    # (``cart_products.product_id``, ...) lets the Parquet scan prune the nested option arrays,
+    # which a lambda over whole items would force it to read. A null item gives null fields and
+    # is dropped with the items that have no product id.
+    return F.arrays_zip(*[F.col(f"cart_products.{f}").alias(f) for f in ("product_id", "amount", "price", "currency")])
 
 
 def checkout_lines(events: DataFrame) -> DataFrame:
@@ -135,7 +130,7 @@ def located_checkouts(events: DataFrame, geo: DataFrame) -> DataFrame:
             "city",
             "region",
             "country_name",
-            F.size("cart_products").cast("long").alias("n_items"),
+            F.size(F.col("cart_products.product_id")).cast("long").alias("n_items"),
         )
     )
 
