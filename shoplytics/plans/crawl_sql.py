@@ -184,3 +184,8 @@ SELECT shard, CAST(count(DISTINCT product_id) AS BIGINT) AS product_ids, CAST(co
        CAST(count(*) - count(*) FILTER (WHERE status = 'success') AS BIGINT) AS pending
 FROM j GROUP BY shard
 """
+
+READ_KEY_LIST_SQL = f"""WITH {_HOSTS}
+SELECT 'hosts' AS list, domain AS value FROM storefront
+UNION ALL SELECT 'product_ids', product_id FROM ids
+"""
