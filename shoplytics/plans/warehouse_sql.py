@@ -305,3 +305,28 @@ SELECT n.key_column, n.dimension,
 FROM names n LEFT JOIN checks c USING (key_column, dimension)
 GROUP BY n.key_column, n.dimension
 """
+
+# Row count of every model of the whole build, each model computed by its own statement above.
+_BUILD_MODELS = (
+    ("stg_date", STG_DATE_SQL),
+    ("stg_ip_location", STG_IP_LOCATION_SQL),
+    ("stg_products", STG_PRODUCTS_SQL),
+    ("stg_user", STG_USER_SQL),
+    ("stg_sales_order", STG_SALES_ORDER_SQL),
+    ("dim_date", STG_DATE_SQL),
+    ("dim_ip_location", STG_IP_LOCATION_SQL),
+    ("dim_products", STG_PRODUCTS_SQL),
+    ("dim_user", STG_USER_SQL),
+    ("fact_sales_order", FACT_SALES_ORDER_SQL),
+    ("total_revenue", TOTAL_REVENUE_SQL),
+    ("daily_quantity", DAILY_QUANTITY_SQL),
+    ("average_daily_orders", AVERAGE_DAILY_ORDERS_SQL),
+    ("sales_by_gender", SALES_BY_GENDER_SQL),
+    ("sales_by_location", SALES_BY_LOCATION_SQL),
+    ("top_products", TOP_PRODUCTS_SQL),
+)
+
+BUILD_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS model, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) AS m{i}"
+    for i, (name, sql) in enumerate(_BUILD_MODELS)
+)

@@ -34,6 +34,7 @@ CASES = [
     ("revenue_by_country", W.revenue_by_country_job, S.REVENUE_BY_COUNTRY_SQL, False),
     ("product_revenue_rank", W.product_revenue_rank_job, S.PRODUCT_REVENUE_RANK_SQL, False),
     ("orphan_fact_rows", W.orphan_fact_rows_job, S.ORPHAN_FACT_ROWS_SQL, False),
+    ("build_warehouse", W.build_warehouse_job, S.BUILD_WAREHOUSE_SQL, False),
 ]
 
 
