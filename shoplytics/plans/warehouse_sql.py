@@ -330,3 +330,64 @@ BUILD_WAREHOUSE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS model, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) AS m{i}"
     for i, (name, sql) in enumerate(_BUILD_MODELS)
 )
+
+# The quality report's rules: (model, column, check), 68 in all. Keyed models get 'unique' and
+# 'not_null' on their first column; the listed columns get 'not_null'.
+_MODEL_SQL = dict(_BUILD_MODELS)
+_KEYED = (
+    ("stg_ip_location", "location_key"), ("stg_user", "user_key"), ("stg_products", "product_key"),
+    ("stg_date", "date_key"), ("stg_sales_order", "sales_hash_key"), ("dim_ip_location", "location_key"),
+    ("dim_user", "user_key"), ("dim_date", "date_key"), ("fact_sales_order", "sales_hash_key"),
+)
+_SALES_COLUMNS = (
+    "product_key", "user_key", "location_key", "date_key", "order_key", "local_time", "ip_address",
+    "product_quantity", "product_price_usd", "product_currency", "line_total_usd",
+)
+_NOT_NULL = (
+    ("stg_ip_location", ("city", "region", "country_short", "country_name")),
+    ("stg_user", ("email_address",)),
+    ("stg_products", ("product_name", "category_name", "collection_name", "product_type", "product_gender")),
+    ("dim_ip_location", ("city", "region", "country_short", "country_name")),
+    ("dim_user", ("email_address",)),
+    ("stg_sales_order", tuple(c for c in _SALES_COLUMNS if c != "line_total_usd")),
+    ("fact_sales_order", tuple(c for c in _SALES_COLUMNS if c != "product_quantity")),
+    ("total_revenue", ("total_revenue",)),
+    ("daily_quantity", ("total_quantity_per_day", "average_total_quantity_per_day")),
+    ("average_daily_orders", ("avg_total_orders_per_day",)),
+    ("sales_by_gender", ("product_key", "product_gender")),
+    ("sales_by_location", ("location_key", "region", "city", "ip_address")),
+    ("top_products", ("product_key", "product_name", "product_price_usd", "product_gender", "line_total_usd")),
+)
+_WARN = {
+    ("stg_products", "product_key"), ("stg_date", "date_key"), ("stg_sales_order", "sales_hash_key"),
+    ("dim_user", "user_key"),
+} | {("fact_sales_order", c) for c in (
+    "sales_hash_key", "product_key", "user_key", "location_key", "date_key", "order_key", "local_time", "ip_address",
+)}
+
+
+def _rule_sql(i: int, model: str, column: str, check: str) -> str:
+    severity = "warn" if (model, column) in _WARN else "error"
+    source = f"({_MODEL_SQL[model]}) AS r{i}"
+    if check == "unique":
+        failures = (
+            f"(SELECT CAST(count(*) AS BIGINT) FROM (SELECT {column} FROM {source} WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING count(*) > 1))"
+        )
+    else:
+        failures = f"(SELECT CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) FROM {source})"
+    return (
+        f"SELECT '{model}' AS \"table\", '{column}' AS \"column\", '{check}' AS \"check\", '{severity}' AS severity, "
+        f"{failures} AS failures"
+    )
+
+
+_RULES = [(m, c, "unique") for m, c in _KEYED] + [(m, c, "not_null") for m, c in _KEYED] + [
+    (m, c, "not_null") for m, cols in _NOT_NULL for c in cols
+]
+
+RUN_QUALITY_CHECKS_SQL = (
+    "SELECT *, failures = 0 AS passed FROM (\n"
+    + "\nUNION ALL\n".join(_rule_sql(i, m, c, k) for i, (m, c, k) in enumerate(_RULES))
+    + "\n)"
+)

@@ -35,6 +35,7 @@ CASES = [
     ("product_revenue_rank", W.product_revenue_rank_job, S.PRODUCT_REVENUE_RANK_SQL, False),
     ("orphan_fact_rows", W.orphan_fact_rows_job, S.ORPHAN_FACT_ROWS_SQL, False),
     ("build_warehouse", W.build_warehouse_job, S.BUILD_WAREHOUSE_SQL, False),
+    ("run_quality_checks", W.run_quality_checks_job, S.RUN_QUALITY_CHECKS_SQL, False),
 ]
 
 
@@ -63,3 +64,7 @@ def test_global_positions_follow_the_order_whatever_the_partitioning(spark):
         got = global_positions(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], "pos", partitions=parts)
         by_id = {r.id: r.pos for r in got.collect()}
         assert [by_id[r.id] for r in want] == list(range(1, len(want) + 1))
+
+
+def test_quality_rule_count():
+    assert len(S._RULES) == 68
