@@ -154,3 +154,13 @@ def product_revenue_rank(fact: DataFrame) -> DataFrame:
     return global_positions(per_product, order, "revenue_rank").select(
         "product_key", "total_revenue_usd", "lines", "revenue_rank"
     )
+
+
+def revenue_by_currency(fact: DataFrame) -> DataFrame:
+    """Per currency of the fact lines (``'Unknown'`` when no rate matched): lines, items and total
+    USD revenue, showing how much of the revenue rests on each rate."""
+    return fact.groupBy("product_currency").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.sum("product_quantity").cast("long").alias("items"),
+        F.sum("line_total_usd").alias("total_revenue_usd"),
+    )

@@ -160,6 +160,11 @@ def classify_fetch_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     return crawl.classify_fetch_outcomes(RawTables(spark, root).page_fetches)
 
 
+def fetch_outcomes_by_host_job(spark: SparkSession, root: str) -> DataFrame:
+    """Task outcomes and attempts per host, to spot hosts that block or fail."""
+    return crawl.outcomes_by_host(crawl.classify_fetch_outcomes(RawTables(spark, root).page_fetches))
+
+
 def updated_ledger_frame(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return crawl.update_ledger_from_fetches(raw.crawl_ledger, raw.page_fetches)

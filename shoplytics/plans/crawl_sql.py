@@ -189,3 +189,14 @@ READ_KEY_LIST_SQL = f"""WITH {_HOSTS}
 SELECT 'hosts' AS list, domain AS value FROM storefront
 UNION ALL SELECT 'product_ids', product_id FROM ids
 """
+
+FETCH_OUTCOMES_BY_HOST_SQL = f"""WITH {_OUTCOMES}
+SELECT domain, CAST(count(*) AS BIGINT) AS tasks,
+       CAST(count(*) FILTER (WHERE outcome = 'fetched') AS BIGINT) AS fetched,
+       CAST(count(*) FILTER (WHERE outcome = 'not_found') AS BIGINT) AS not_found,
+       CAST(count(*) FILTER (WHERE outcome = 'failed_all_attempts') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE outcome = 'error') AS BIGINT) AS errors,
+       CAST(count(*) FILTER (WHERE outcome = 'unfinished') AS BIGINT) AS unfinished,
+       CAST(sum(attempts) AS BIGINT) AS attempts
+FROM outcomes GROUP BY domain
+"""

@@ -201,6 +201,11 @@ def product_revenue_rank_job(spark: SparkSession, root: str) -> DataFrame:
     return marts.product_revenue_rank(Models(spark, root).fact_sales_order())
 
 
+def revenue_by_currency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, items and USD revenue per currency of the fact table."""
+    return marts.revenue_by_currency(Models(spark, root).fact_sales_order())
+
+
 # ----------------------------------------------------------------------------- checks
 
 def repeated_sales_keys_job(spark: SparkSession, root: str) -> DataFrame:

@@ -391,3 +391,9 @@ RUN_QUALITY_CHECKS_SQL = (
     + "\nUNION ALL\n".join(_rule_sql(i, m, c, k) for i, (m, c, k) in enumerate(_RULES))
     + "\n)"
 )
+
+REVENUE_BY_CURRENCY_SQL = f"""WITH {_BASE}
+SELECT product_currency, CAST(count(*) AS BIGINT) AS lines, CAST(sum(product_quantity) AS BIGINT) AS items,
+       sum(line_total_usd) AS total_revenue_usd
+FROM fact_sales_order GROUP BY product_currency
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("update_ledger_from_fetches", C.update_ledger_from_fetches_job, S.UPDATE_LEDGER_FROM_FETCHES_SQL, False),
     ("resume_pending_tasks", C.resume_pending_tasks_job, S.RESUME_PENDING_TASKS_SQL, False),
     ("shard_progress_after_run", C.shard_progress_after_run_job, S.SHARD_PROGRESS_AFTER_RUN_SQL, False),
+    ("fetch_outcomes_by_host", C.fetch_outcomes_by_host_job, S.FETCH_OUTCOMES_BY_HOST_SQL, False),
 ]
 
 

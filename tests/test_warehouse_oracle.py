@@ -35,6 +35,7 @@ CASES = [
     ("product_revenue_rank", W.product_revenue_rank_job, S.PRODUCT_REVENUE_RANK_SQL, False),
     ("orphan_fact_rows", W.orphan_fact_rows_job, S.ORPHAN_FACT_ROWS_SQL, False),
     ("build_warehouse", W.build_warehouse_job, S.BUILD_WAREHOUSE_SQL, False),
+    ("revenue_by_currency", W.revenue_by_currency_job, S.REVENUE_BY_CURRENCY_SQL, False),
     ("run_quality_checks", W.run_quality_checks_job, S.RUN_QUALITY_CHECKS_SQL, False),
 ]
 
