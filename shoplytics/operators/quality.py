@@ -229,21 +229,31 @@ def orphan_fact_rows(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
     """Per fact key column: fact rows whose key has no row in its dimension, and how many distinct
     non-null such keys there are (a null key never matches).
 
-    The fact is reduced to one row per key with its row count before the anti-join, so a hot key
-    (the guest user ``-1``) is one row on the join and the dimension's key list is the other side.
+    The fact is read once: each row yields one ``(key_column, key)`` pair per key column, the pairs
+    are counted per key (partial aggregation folds a hot key such as the guest user ``-1`` before
+    the shuffle), and one anti-join against the tagged union of the dimensions' keys leaves the
+    orphans. Key columns without orphans report zeros.
     """
-    parts = []
+    pairs = fact.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("key")) for c, _ in FACT_DIMENSION_KEYS])
+        ).alias("_p")
+    ).select("_p.key_column", "_p.key")
+    per_key = pairs.groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("_rows"))
+    known = None
     for column, dim_name in FACT_DIMENSION_KEYS:
-        per_key = fact.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
-        known = dimensions[dim_name].select(column).distinct()
-        missing = per_key.join(known, column, "left_anti")
-        parts.append(
-            missing.agg(
-                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
-                F.count(column).cast("long").alias("orphan_keys"),
-            ).select(F.lit(column).alias("key_column"), F.lit(dim_name).alias("dimension"), "orphan_rows", "orphan_keys")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        keys = dimensions[dim_name].select(F.lit(column).alias("key_column"), F.col(column).cast("long").alias("key"))
+        known = keys if known is None else known.unionByName(keys)
+    missing = per_key.join(known.distinct(), ["key_column", "key"], "left_anti")
+    counts = missing.groupBy("key_column").agg(
+        F.sum("_rows").cast("long").alias("_orphan_rows"),
+        F.count("key").cast("long").alias("_orphan_keys"),
+    )
+    spark = fact.sparkSession
+    names = spark.createDataFrame(list(FACT_DIMENSION_KEYS), "key_column string, dimension string")
+    return names.join(F.broadcast(counts), "key_column", "left").select(
+        "key_column",
+        "dimension",
+        F.coalesce(F.col("_orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce(F.col("_orphan_keys"), F.lit(0)).cast("long").alias("orphan_keys"),
+    )
