@@ -94,3 +94,15 @@ def test_progress_counts_match_the_built_frontier(spark):
     no_hosts = hosts.where("false")
     assert_same_rows(crawl.crawl_progress(no_hosts, ids, ledger), [(0, 0, 0, 0)])
     assert crawl.pending_by_shard(no_hosts, ids, ledger).count() == 0
+
+
+def test_status_counts_of_an_empty_ledger_have_a_zero_total(spark):
+    from shoplytics.operators import crawl
+
+    empty = spark.createDataFrame([], "id long, domain string, product_id string, status string, timestamp timestamp")
+    assert_same_rows(crawl.ledger_status_counts(crawl.upsert_ledger(empty)), [("total", 0)])
+    one = spark.createDataFrame(
+        [(1, "a.example", "1", None, None), (2, "a.example", "2", "success", None)],
+        "id long, domain string, product_id string, status string, timestamp timestamp",
+    )
+    assert_same_rows(crawl.ledger_status_counts(one), [(None, 1), ("success", 1), ("total", 2)])
