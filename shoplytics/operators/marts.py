@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, functions as F
 from shoplytics.operators.relational import attach_overall_average, bounded_broadcast, global_positions, grand_total
 
 PLACEHOLDER_GENDERS = ("Unknown", "false")
-# Places of the location dimension are bounded by the world's cities and regions; beyond this many the
-# country lookup stays a shuffle join.
-MAX_BROADCAST_PLACES = 2_000_000
+# Places of the location dimension are bounded by the world's cities and regions (IP place tables
+# hold some hundred thousand); a lookup of this many (key, country) rows is a few tens of MB. Beyond
+# it the lookup stays a shuffle join.
+MAX_BROADCAST_PLACES = 500_000
 
 
 def total_revenue(fact: DataFrame) -> DataFrame:
