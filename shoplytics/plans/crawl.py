@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplytics.operators import crawl, discovery
 from shoplytics.operators.cleaning import PRODUCT_EVENT_TYPES, filter_event_types, resolve_product_id
-from shoplytics.session import run_folder, warehouse_root
+from shoplytics.session import run_folder
 from shoplytics.sources.lists import read_key_list, write_key_list
 from shoplytics.sources.tables import RawTables
 
@@ -23,8 +23,10 @@ def brand_of(spark: SparkSession, brand: str | None = None) -> str:
     return brand or spark.conf.get("spark.shoplytics.brand", None) or DEFAULT_BRAND
 
 
-def _lists(spark: SparkSession, out: str | None) -> str:
-    return f"{out or warehouse_root(spark)}/lists"
+def _list_folder(spark: SparkSession, out: str | None, name: str) -> str:
+    """Where a job writes one key list: ``<out>/lists/<name>`` when the caller names an output
+    folder, else a fresh run folder; writers never replace an existing list."""
+    return f"{out}/lists/{name}" if out else run_folder(spark, f"lists/{name}")
 
 
 # ----------------------------------------------------------------------------- event scans
@@ -49,7 +51,7 @@ def resolve_product_id_job(spark: SparkSession, root: str) -> DataFrame:
 
 def discover_hosts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct hosts of product-related events, written as a headed CSV list and read back."""
-    path = f"{_lists(spark, out)}/discovered_hosts"
+    path = _list_folder(spark, out, "discovered_hosts")
     write_key_list(discovery.discover_hosts(RawTables(spark, root).shop_events), path, "domain")
     return read_key_list(spark, path, "domain")
 
@@ -61,7 +63,7 @@ def storefront_host_frame(spark: SparkSession, root: str, brand: str | None = No
 
 def storefront_hosts_job(spark: SparkSession, root: str, out: str | None = None, brand: str | None = None) -> DataFrame:
     """Allow-listed storefront hosts, sorted, written as a headed CSV list."""
-    path = f"{_lists(spark, out)}/storefront_hosts"
+    path = _list_folder(spark, out, "storefront_hosts")
     write_key_list(storefront_host_frame(spark, root, brand), path, "domain")
     return read_key_list(spark, path, "domain").orderBy("domain")
 
@@ -73,7 +75,7 @@ def product_id_frame(spark: SparkSession, root: str) -> DataFrame:
 def harvest_product_ids_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct product ids with their shard, written as one headed CSV per shard."""
     ids = product_id_frame(spark, root)
-    path = f"{_lists(spark, out)}/product_ids"
+    path = _list_folder(spark, out, "product_ids")
     write_key_list(ids, path, "product_id", shard_column="shard")
     return (
         spark.read.option("header", "true")

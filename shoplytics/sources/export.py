@@ -1,7 +1,8 @@
 """Writers for JSON-lines exports, small-file compaction and the product catalogue.
 
-All writers take a target folder (any Hadoop-compatible URI) and write through Spark's own data
-sources, so each export is a distributed write with no driver-side buffering.
+All writers take a target folder (any Hadoop-compatible URI) that must not exist yet and write
+through Spark's own data sources, so each export is a distributed write with no driver-side
+buffering, and no existing file is ever replaced.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def write_json_lines(df: DataFrame, path: str, text_column: str | None = None, r
     writer = out.select(text_column, partition_by) if (text_column and partition_by) else (
         out.select(text_column) if text_column else out
     )
-    w = writer.write.mode("overwrite")
+    w = writer.write.mode("errorifexists")
     if records_per_file:
         w = w.option("maxRecordsPerFile", records_per_file)
     if partition_by:
@@ -47,7 +48,7 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
 def compact_text(spark: SparkSession, source_glob: str, out: str, files: int = 1) -> DataFrame:
     """Merge the text files matching ``source_glob`` into ``files`` output files, lines unchanged
     (their order is not kept). Returns the merged lines as read back."""
-    read_text_lines(spark, source_glob).coalesce(files).write.mode("overwrite").option("lineSep", "\n").text(out)
+    read_text_lines(spark, source_glob).coalesce(files).write.mode("errorifexists").option("lineSep", "\n").text(out)
     return read_text_lines(spark, out)
 
 
@@ -87,5 +88,5 @@ def export_catalog(products: DataFrame, jsonl_path: str, csv_path: str, id_field
     jsonl_rows = write_json_lines(products.drop(id_field), jsonl_path)
     obs = Observation("csv")
     flat = _flat_for_csv(products).observe(obs, F.count(F.lit(1)).alias("rows"))
-    flat.write.mode("overwrite").option("header", "true").option("escape", '"').csv(csv_path)
+    flat.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(csv_path)
     return jsonl_rows, int(obs.get.get("rows", 0))

@@ -1,12 +1,14 @@
 """Reading the shop's raw tables and publishing models.
 
 Raw tables are Parquet folders or files named after the table inside one root folder. Published
-models are either temporary views (staging) or external Parquet tables that are fully replaced on
-each run (core tables and marts).
+models are either temporary views (staging) or external Parquet tables that each run points at a new
+snapshot (core tables and marts), so a rerun replaces them without overwriting files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 RAW_TABLES = (
@@ -78,22 +80,33 @@ def publish_table(
     order_by: list | None = None,
     files: int | None = None,
 ) -> DataFrame:
-    """Write a model as an external Parquet table at ``<root>/<namespace>/<name>``, replacing it
-    completely, register it as ``<namespace>.<name>`` and return the table as read back.
+    """Publish a model as the external Parquet table ``<namespace>.<name>`` and return it as read back.
+
+    Each run writes a new snapshot folder ``<root>/<namespace>/<name>/<run id>`` and points the table
+    at it, so the table is replaced completely while no file is overwritten or removed (earlier
+    snapshots stay until a retention policy removes them). Only the catalog entry of an earlier
+    external table of the same name is dropped; a managed table of that name is left alone and
+    reported.
 
     ``order_by`` writes the rows in that order (the read-back frame is ordered the same way);
     ``files`` bounds the number of files of small tables.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{namespace}/{name}"
+    path = f"{root.rstrip('/')}/{namespace}/{name}/{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
     out = df
     if files is not None:
         out = out.coalesce(files)
     if order_by:
         out = out.orderBy(*order_by)
+    out.write.mode("errorifexists").parquet(path)
     qualified = f"{namespace}.{name}"
-    out.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
+    if spark.catalog.tableExists(qualified):
+        kind = spark.catalog.getTable(qualified).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{qualified} exists as a {kind} table; not replacing it")
+        spark.sql(f"DROP TABLE {_quote(qualified)}")
+    spark.catalog.createTable(qualified, path=path, source="parquet")
     table = spark.table(qualified)
     if order_by:
         table = table.orderBy(*order_by)

@@ -107,3 +107,21 @@ def test_fact_scan_reads_only_the_cart_fields_it_uses(spark, small_root):
 def test_ranks_window_only_over_per_partition_counts(spark, small_root, frame):
     inputs = _single_partition_window_inputs(_plan(frame(spark, small_root)))
     assert inputs and all("keys=[_part" in line for line in inputs)
+
+
+def test_republishing_replaces_the_table_and_removes_no_file(spark, small_root, tmp_path):
+    out = str(tmp_path)
+    first = sorted(tuple(r) for r in W.dim_date_job(spark, small_root, out).collect())
+    second = sorted(tuple(r) for r in W.dim_date_job(spark, small_root, out).collect())
+    assert first == second
+    assert sorted(tuple(r) for r in spark.table("shop.dim_date").collect()) == first
+    assert len([p for p in os.listdir(f"{out}/shop/dim_date") if not p.startswith(".")]) == 2
+
+
+def test_writers_refuse_to_replace_existing_output(spark, tmp_path):
+    from shoplytics.sources.lists import write_key_list
+
+    hosts = spark.createDataFrame([("a.example",)], "domain string")
+    write_key_list(hosts, str(tmp_path / "hosts"), "domain")
+    with pytest.raises(Exception):
+        write_key_list(hosts, str(tmp_path / "hosts"), "domain")
