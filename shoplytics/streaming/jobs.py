@@ -8,13 +8,17 @@ or repeating rows.
   (``dropDuplicates`` without a watermark): each micro-batch appends only hosts never seen before to
   a Parquet host list through the exactly-once file sink.
 * The dump export cleans each good line and appends it to JSON-lines files per micro-batch. Each
-  batch writes to a folder named after its batch id in overwrite mode, so a batch replayed after a
-  failure replaces its own output instead of duplicating it; bad lines go to a ``rejected`` folder
-  the same way.
+  attempt at a batch writes to its own fresh folder (``batch=<id>/attempt=<run>``) and then records a
+  commit marker for the batch; a batch replayed after a failure is skipped when its marker exists,
+  and readers keep only committed attempts, so no line is lost or repeated and no file is ever
+  overwritten. Bad lines go to a ``rejected`` folder the same way.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,22 +61,45 @@ def start_host_discovery(
     return writer.start()
 
 
+COMMIT_SCHEMA = "attempt string"
+
+
+def _committed(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame | None:
+    """Commit markers (``batch, attempt``) of the export in ``folder``, or of one batch; ``None``
+    when there are none yet."""
+    path = f"{folder}/commits" + ("" if batch_id is None else f"/batch={batch_id}")
+    try:
+        markers = spark.read.schema(COMMIT_SCHEMA).json(path)
+        if batch_id is not None:
+            markers = markers.withColumn("batch", F.lit(batch_id))
+        return markers.select(F.col("batch").cast("long").alias("batch"), "attempt")
+    except AnalysisException:
+        return None
+
+
 def _export_batch(folder: str):
     clean = cleaned_document()
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = _committed(spark, folder, batch_id)
+        if done is not None and done.limit(1).count() > 0:
+            return
+        attempt = f"a{uuid.uuid4().hex}"
+        part = f"batch={batch_id}/attempt={attempt}"
         parsed = batch.select("file_name", "line_number", "line", clean("line").alias("document")).persist()
         good = parsed.where(F.col("document").isNotNull())
-        good.select("document").write.mode("overwrite").option("lineSep", "\n").text(
-            f"{folder}/jsonl/batch={batch_id}"
-        )
-        good.select("file_name", "line_number", "document").write.mode("overwrite").parquet(
-            f"{folder}/documents/batch={batch_id}"
+        good.select("document").write.mode("errorifexists").option("lineSep", "\n").text(f"{folder}/jsonl/{part}")
+        good.select("file_name", "line_number", "document").write.mode("errorifexists").parquet(
+            f"{folder}/documents/{part}"
         )
         parsed.where(F.col("document").isNull()).select("file_name", "line_number", "line").write.mode(
-            "overwrite"
-        ).json(f"{folder}/rejected/batch={batch_id}")
+            "errorifexists"
+        ).json(f"{folder}/rejected/{part}")
         parsed.unpersist()
+        spark.createDataFrame([(attempt,)], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{folder}/commits/batch={batch_id}"
+        )
 
     return write
 
@@ -94,5 +121,10 @@ def start_dump_export(
 
 
 def exported_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, line_number, document`` exported so far."""
-    return spark.read.parquet(f"{folder}/documents").select("file_name", "line_number", "document")
+    """``file_name, line_number, document`` of the committed batches exported so far."""
+    schema = "file_name string, line_number long, document string, batch long, attempt string"
+    docs = spark.read.schema(schema).parquet(f"{folder}/documents")
+    commits = _committed(spark, folder)
+    if commits is None:
+        return docs.where(F.lit(False)).select("file_name", "line_number", "document")
+    return docs.join(commits, ["batch", "attempt"], "left_semi").select("file_name", "line_number", "document")
