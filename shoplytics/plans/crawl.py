@@ -132,11 +132,11 @@ def upsert_ledger_job(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(path)
 
 
-def pending_tasks_job(spark: SparkSession, root: str) -> DataFrame:
+def pending_tasks_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
     """Frontier tasks not yet crawled successfully."""
-    return crawl.pending_tasks(frontier_frame(spark, root), current_ledger_frame(spark, root)).select(
-        *crawl.FRONTIER_COLUMNS
-    )
+    return crawl.pending_tasks_from_lists(
+        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
+    ).select(*crawl.FRONTIER_COLUMNS)
 
 
 def ledger_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -179,11 +179,11 @@ def update_ledger_from_fetches_job(spark: SparkSession, root: str, out: str | No
     return spark.read.parquet(path).select("domain", "product_id", "status", "from_run")
 
 
-def resume_pending_tasks_job(spark: SparkSession, root: str) -> DataFrame:
+def resume_pending_tasks_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
     """Frontier tasks still pending once this run's stored outcomes are in the ledger."""
-    return crawl.pending_tasks(frontier_frame(spark, root), updated_ledger_frame(spark, root)).select(
-        *crawl.FRONTIER_COLUMNS
-    )
+    return crawl.pending_tasks_from_lists(
+        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), updated_ledger_frame(spark, root)
+    ).select(*crawl.FRONTIER_COLUMNS)
 
 
 def shard_progress_after_run_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:

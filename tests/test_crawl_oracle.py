@@ -106,3 +106,23 @@ def test_status_counts_of_an_empty_ledger_have_a_zero_total(spark):
         "id long, domain string, product_id string, status string, timestamp timestamp",
     )
     assert_same_rows(crawl.ledger_status_counts(one), [(None, 1), ("success", 1), ("total", 2)])
+
+
+def test_pending_from_lists_equals_pending_over_the_built_frontier(spark):
+    """Also with a repeated host, a repeated id, ledger tasks outside the frontier and a null status."""
+    from shoplytics.operators import crawl
+
+    hosts = spark.createDataFrame([("a.example",), ("b.example",), ("b.example",), ("c.example",)], "domain string")
+    ids = spark.createDataFrame([("1", 1), ("2", 1), ("2", 1), ("3", 2), ("5", 3)], "product_id string, shard long")
+    ledger = spark.createDataFrame(
+        [
+            ("a.example", "1", "success"), ("b.example", "2", "success"), ("c.example", "3", "failed"),
+            ("b.example", "5", "success"), ("z.example", "1", "success"), ("a.example", "9", "success"),
+            ("c.example", "5", None), ("c.example", "1", "success"),
+        ],
+        "domain string, product_id string, status string",
+    )
+    want = crawl.pending_tasks(crawl.crawl_frontier(hosts, ids), ledger).select(*crawl.FRONTIER_COLUMNS).collect()
+    assert_same_rows(crawl.pending_tasks_from_lists(hosts, ids, ledger), want)
+    empty_ledger = ledger.where("false")
+    assert crawl.pending_tasks_from_lists(hosts, ids, empty_ledger).count() == 4 * 5
