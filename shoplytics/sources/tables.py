@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 RAW_TABLES = (
     "shop_events",
@@ -106,7 +106,9 @@ def publish_table(
         if kind != "EXTERNAL":
             raise ValueError(f"{qualified} exists as a {kind} table; not replacing it")
         spark.sql(f"DROP TABLE {_quote(qualified)}")
-    spark.catalog.createTable(qualified, path=path, source="parquet")
+    # The schema is known, so the catalog need not read the new files' footers to infer it.
+    written = T.StructType([T.StructField(f.name, f.dataType, True) for f in out.schema.fields])
+    spark.catalog.createTable(qualified, path=path, source="parquet", schema=written)
     table = spark.table(qualified)
     if order_by:
         table = table.orderBy(*order_by)
