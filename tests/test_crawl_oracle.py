@@ -109,10 +109,13 @@ def test_status_counts_of_an_empty_ledger_have_a_zero_total(spark):
 
 
 def test_pending_from_lists_equals_pending_over_the_built_frontier(spark):
-    """Also with a repeated host, a repeated id, ledger tasks outside the frontier and a null status."""
+    """Also with a repeated host, a null host, a repeated id, ledger tasks outside the frontier and a
+    null status."""
     from shoplytics.operators import crawl
 
-    hosts = spark.createDataFrame([("a.example",), ("b.example",), ("b.example",), ("c.example",)], "domain string")
+    hosts = spark.createDataFrame(
+        [("a.example",), ("b.example",), ("b.example",), ("c.example",), (None,)], "domain string"
+    )
     ids = spark.createDataFrame([("1", 1), ("2", 1), ("2", 1), ("3", 2), ("5", 3)], "product_id string, shard long")
     ledger = spark.createDataFrame(
         [
@@ -125,4 +128,4 @@ def test_pending_from_lists_equals_pending_over_the_built_frontier(spark):
     want = crawl.pending_tasks(crawl.crawl_frontier(hosts, ids), ledger).select(*crawl.FRONTIER_COLUMNS).collect()
     assert_same_rows(crawl.pending_tasks_from_lists(hosts, ids, ledger), want)
     empty_ledger = ledger.where("false")
-    assert crawl.pending_tasks_from_lists(hosts, ids, empty_ledger).count() == 4 * 5
+    assert crawl.pending_tasks_from_lists(hosts, ids, empty_ledger).count() == 5 * 5
