@@ -125,3 +125,31 @@ def test_writers_refuse_to_replace_existing_output(spark, tmp_path):
     write_key_list(hosts, str(tmp_path / "hosts"), "domain")
     with pytest.raises(Exception):
         write_key_list(hosts, str(tmp_path / "hosts"), "domain")
+
+
+def test_results_are_the_same_when_no_side_may_be_broadcast(spark, small_root, monkeypatch):
+    """Every size-checked broadcast has a shuffle-join fallback beyond its bound; with every bound at
+    zero and automatic broadcasts off, the jobs return the same rows."""
+    from shoplytics.operators import marts
+
+    jobs = [
+        W.revenue_by_country_job, W.fact_sales_order_job, W.check_joinability_job,
+        C.pending_tasks_job, C.crawl_progress_job, C.pending_by_shard_job,
+    ]
+    want = [job(spark, small_root).collect() for job in jobs]
+    monkeypatch.setattr(marts, "MAX_BROADCAST_PLACES", 0)
+    monkeypatch.setattr(wh, "RATE_TABLE_MAX_ROWS", 0)
+    monkeypatch.setattr(crawl, "MAX_BROADCAST_HOSTS", 0)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        for job, rows in zip(jobs, want):
+            assert_same_rows(job(spark, small_root), rows)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
