@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplytics.llm import simhash
+from shoplytics.llm import lines, packing, simhash, toxicity
 from shoplytics.llm.storage import read_table
 
+SEQUENCE_TOKENS = 2048
+
 
 def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document: SimHash of three-word shingles, links at three bits or fewer."""
@@ -16,3 +18,38 @@ def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def held_out(key: str) -> Column:
+    """Rows that no model learns from: a fifth of all, by a checksum of the key as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
+    labels = read_table(spark, root, "labels").where(~held_out("doc_id"))
+    return toxicity.learn(docs, labels, "doc_id", "text", "toxic")
+
+
+def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and decision of every document, by a model that never saw the held-out fifth."""
+    docs = read_table(spark, root, "documents")
+    score = toxicity.score_column(toxicity_model(spark, docs, root), F.col("text"))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """Every document's place in training sequences of at most 2048 tokens."""
+    pieces = packing.token_pieces(docs, "doc_id", "text", packing.default_ranks_file(), SEQUENCE_TOKENS, with_ids=False)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS).withColumnRenamed("key", "doc_id")
+
+
+def packed_sequences_job(spark: SparkSession, root: str) -> DataFrame:
+    """Places of all documents in training sequences."""
+    return packed_documents(read_table(spark, root, "documents"))
+
+
+def without_repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that an earlier document, or the same one, has already said."""
+    return lines.remove_repeated_lines(read_table(spark, root, "documents"), "doc_id", "text")
