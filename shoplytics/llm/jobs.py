@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplytics.llm import lines, packing, simhash, toxicity
+from shoplytics.llm import (
+    blockmax, chat, hnsw, lines, packing, sentencepiece, simhash, toxicity, vectors, warc, wordpiece,
+)
 from shoplytics.llm.storage import read_table
+from shoplytics.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 
@@ -53,3 +58,56 @@ def packed_sequences_job(spark: SparkSession, root: str) -> DataFrame:
 def without_repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that an earlier document, or the same one, has already said."""
     return lines.remove_repeated_lines(read_table(spark, root, "documents"), "doc_id", "text")
+
+
+def sentencepiece_job(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, by chunk, and the text that they decode to."""
+    model = sentencepiece.default_model_file()
+    encoded = sentencepiece.encode(read_table(spark, root, "documents"), "doc_id", "text", model)
+    return sentencepiece.decode(encoded, model).drop("row").withColumnRenamed("key", "doc_id")
+
+
+def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of greedy word pieces of every document, for budgeting training data."""
+    count = wordpiece.token_count(F.col("text"), wordpiece.default_vocabulary_file())
+    return read_table(spark, root, "documents").select("doc_id", "lang", "source", count.alias("tokens"))
+
+
+def web_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives, equal pages as revisits, and read the archives back."""
+    folder = f"{checkpoint_root(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, root, "pages"), "page_id", "url", "html", folder)
+    records = warc.read_archives(spark, folder)
+    field = lambda name: warc.header_field(F.col("header"), name)
+    number = lambda name: F.regexp_extract(field(name), r"<urn:record:(-?\d+)>", 1).try_cast("long")
+    response = field("WARC-Type") == "response"
+    return records.select(
+        number("WARC-Record-ID").alias("page_id"),
+        F.when(response, F.octet_length("payload")).otherwise(field("WARC-Payload-Length").cast("long")).cast("long").alias("payload_bytes"),
+        F.when(response, warc.base32_sha1(F.col("payload"))).otherwise(F.substring_index(field("WARC-Payload-Digest"), ":", -1)).alias("payload_digest"),
+        field("WARC-Type").alias("record_type"), number("WARC-Refers-To").alias("refers_to"),
+        field("WARC-Target-URI").alias("url"),
+    )
+
+
+def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    items = vectors.usable(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    return hnsw.nearest(items, items.where("key % 20 = 0"), 20).withColumnRenamed("key", "vec_id")
+
+
+def exact_top_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the greatest inner product over weights in 256ths, of every fiftieth one."""
+    usable = vectors.usable(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    items = usable.select("key", F.transform("vector", lambda x: F.floor(x * 256).cast("double")).alias("vector"))
+    return blockmax.top_k(items, items.where("key % 50 = 0"), 5).withColumnRenamed("key", "vec_id")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format each conversation (conv_id, turn, role, text) for training, and what reading it back gives."""
+    messages = chat.thread(conversations, "conv_id", "turn", "role", "text")
+    return chat.conversation_digests(chat.best_conversations(messages)).withColumnRenamed("tree", "conv_id")
+
+
+def formatted_conversations_job(spark: SparkSession, root: str) -> DataFrame:
+    return formatted_conversations(read_table(spark, root, "conversations"))
