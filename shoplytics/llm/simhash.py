@@ -94,13 +94,14 @@ def near_groups(
 
     Every node is put into one bucket per mask of ``_block_masks``. Links are found in two steps, so that
     a bucket full of near copies yields a number of rows in proportion to its nodes: first each node is
-    compared with two nodes of its bucket that a hash picks, and the links found are contracted to
-    components; then only pairs of a bucket that are still in different components are made. Links inside
-    a component change nothing, so no link between components is lost.
+    compared with two nodes of its bucket that a hash picks, two of the links found for it are taken, and
+    all are contracted to components; then only pairs of a bucket that are still in different components
+    are made. Links inside a component change nothing, so no link between components is lost.
     """
     masks = _block_masks(distance)
     bucket = Window.partitionBy("band", "block")
     pick = F.struct(F.xxhash64("band", "node").alias("h"), "node", "fingerprint")
+    near = lambda hub: (hub["node"] != F.col("node")) & (bits_apart(hub["fingerprint"], F.col("fingerprint")) <= distance)
     crowded = saved(
         prints.where(F.col("node").isNotNull() & F.col("fingerprint").isNotNull())
         .select(
@@ -108,23 +109,29 @@ def near_groups(
             F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("band", "block"),
         )
         .select(
-            "*", F.min(pick).over(bucket).alias("low"), F.max(pick).over(bucket).alias("high")
+            "*", F.min(pick).over(bucket).alias("low"), F.max(pick).over(bucket).alias("high"),
+            F.count(F.lit(1)).over(bucket).alias("n"),
+        )
+        .where((F.col("low.node") != F.col("high.node")) & (
+            (F.col("n") > 2) | (bits_apart(F.col("low.fingerprint"), F.col("high.fingerprint")) <= distance)))
+        .select(
+            "node", "fingerprint", "band", "block",
+            F.transform(F.filter(F.array("low", "high"), near), lambda hub: hub["node"]).alias("hubs"),
         )
-        .where(F.col("low.node") != F.col("high.node"))
     )
-    hubs = crowded.select(
-        F.col("node").alias("a"), "fingerprint", F.explode(F.array("low", "high")).alias("hub")
-    ).where((F.col("a") != F.col("hub.node")) & (bits_apart(F.col("fingerprint"), F.col("hub.fingerprint")) <= distance))
+    hubs = crowded.where(F.size("hubs") > 0).groupBy("node").agg(
+        F.min(F.array_min("hubs")).alias("least"), F.max(F.array_max("hubs")).alias("most"))
     keep = verify or (lambda links: links)
     ordered = lambda links: links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    first = saved(connected_components(keep(ordered(hubs.select("a", F.col("hub.node").alias("b"))))))
+    tried = saved(ordered(hubs.select(F.col("node").alias("a"), F.explode(F.array("least", "most")).alias("b"))))
+    first = saved(connected_components(keep(tried)))
 
     placed = crowded.join(first, "node", "left").select(
         "band", "block", "node", "fingerprint", F.coalesce("component", "node").alias("component")
     )
     mixed = placed.groupBy("band", "block").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n")
-    ).where((F.col("least") != F.col("most")) & (F.col("n") > 2)).select("band", "block")
+        F.min("component").alias("least"), F.max("component").alias("most")
+    ).where(F.col("least") != F.col("most")).select("band", "block")
     open_ = saved(placed.join(mixed, ["band", "block"], "left_semi"))
     left, right = open_.alias("l"), open_.alias("r")
     rest = left.join(
@@ -134,7 +141,7 @@ def near_groups(
         & (bits_apart(F.col("l.fingerprint"), F.col("r.fingerprint")) <= distance),
     ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
     own = lambda side: F.coalesce(F.col(f"{side}.component"), F.col(f"k.{side[1:]}"))
-    links = keep(ordered(rest)).alias("k")
+    links = keep(ordered(rest).join(tried, ["a", "b"], "left_anti")).alias("k")
     bridges = (
         links.join(first.alias("_a"), F.col("k.a") == F.col("_a.node"), "left")
         .join(first.alias("_b"), F.col("k.b") == F.col("_b.node"), "left")
