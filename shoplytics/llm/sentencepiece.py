@@ -23,11 +23,14 @@ from shoplytics.llm.storage import saved
 
 SPACE = "▁"
 #: Characters of a chunk; shorter texts are one chunk and need no matrices.
-CHUNK_CHARS = 32_768
+CHUNK_CHARS = 65_536
 #: Matrices that one task multiplies at a time.
 FAN_IN = 64
 _RUN = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-_CACHED_RUNS = 200_000
+#: Runs of letters whose ids a worker keeps in each of two generations.
+_CACHED_RUNS = 250_000
+#: Texts that a worker encodes before it passes them on.
+_SLICE_ROWS = 1000
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -56,10 +59,20 @@ class PieceModel:
         self.unknown = min(self.scores.values()) - _UNKNOWN_PENALTY
         self.bytes = {int(self.texts[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.hidden = {i for i in range(size) if model.is_control(i)}
+        hidden = {i for i in range(size) if model.is_control(i)}
+        self.data = [
+            bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in hidden else t.replace(SPACE, " ").encode()
+            for i, t in enumerate(self.texts)
+        ]
+        #: A character given as bytes is one unknown, which its first byte stands for.
+        self.by_id = np.array([
+            self.scores.get(t, 0.0) if i not in self.byte_of else self.unknown * (self.byte_of[i] & 0xC0 != 0x80)
+            for i, t in enumerate(self.texts)
+        ])
         #: Whether no piece goes on after a word has ended, so that words can be encoded one by one.
         self.ends_with_words = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.runs: dict[str, tuple[bytes, float]] = {}
+        self.runs: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def forward(self, text: str, size: int, entry: int) -> tuple[list[float], list[int]]:
         """Best sum at every place of ``text`` for pieces that start from ``entry`` on and before
@@ -94,24 +107,30 @@ class PieceModel:
             end = back[end]
         return np.array(found[::-1], dtype="<i4").tobytes()
 
-    def run(self, text: str) -> tuple[bytes, float]:
-        """Ids and score of a text that no piece reaches into or out of; kept for the next time."""
-        found = self.runs.get(text)
+    def run(self, text: str) -> bytes:
+        """Ids of a text that no piece reaches into or out of; kept for the next time."""
+        found = self.older.get(text)
         if found is None:
-            best, back = self.forward(text, len(text), 0)
-            found = self.trace(text, back, 0, len(text)), best[len(text)]
-            if len(self.runs) >= _CACHED_RUNS:
-                self.runs.clear()
-            if len(text) <= 64:
-                self.runs[text] = found
+            found = self.trace(text, self.forward(text, len(text), 0)[1], 0, len(text))
+        if len(self.runs) >= _CACHED_RUNS:
+            self.older, self.runs = self.runs, {}
+        if len(text) <= 64:
+            self.runs[text] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole marked text."""
         if not self.ends_with_words:
-            return self.run(text)[0]
+            return self.run(text)
         known, run = self.runs, self.run
-        return b"".join([(known.get(r) or run(r))[0] for r in _RUN.findall(text)])
+        found = []
+        for r in _RUN.findall(text):
+            ids = known.get(r)
+            if ids is None:
+                ids = run(r)
+                known = self.runs
+            found.append(ids)
+        return b"".join(found)
 
     def _inner_edges(self, text: str, size: int) -> tuple[int, int] | None:
         """The first and the last place inside a chunk that every path goes through."""
@@ -140,7 +159,7 @@ class PieceModel:
                     found[entry, entry - size] = 0.0
             return found
         first, last = inner
-        middle = sum(self.run(r)[1] for r in _RUN.findall(text[first:last]))
+        middle = self.by_id[np.frombuffer(self.encode(text[first:last]), dtype="<i4")].sum()
         left = [self.forward(text[:first], first, e)[0][first] if e <= first else -np.inf for e in states]
         right = self.forward(text[last:], size - last, 0)[0][size - last:size - last + self.longest]
         return np.add.outer(np.array(left), np.array(right)) + middle
@@ -159,10 +178,7 @@ class PieceModel:
 
     def decode(self, ids: list[int], first: bool) -> str:
         """Text of ``ids``; with ``first`` the space that encoding put in front is taken off."""
-        parts: list[bytes] = []
-        for i in ids:
-            parts.append(bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.hidden else self.texts[i].encode())
-        text = b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if first and text[:1] == " " else text
 
 
@@ -188,26 +204,29 @@ def settle(matrices: list[np.ndarray], entry: int, exit_: int) -> list[int]:
     return states[::-1]
 
 
-def _chunks(docs: DataFrame, key: str, text: str, model_file: str, size: int) -> DataFrame:
-    """(row, key, chunk, text, after): marked texts cut into chunks, each with the characters after it
-    that a piece can reach. ``row`` numbers the rows, so that repeated keys stay apart."""
+def marked(text: str | None) -> str:
+    """A text as the pieces spell it, with a space in front."""
+    return (SPACE + text if text else "").replace(" ", SPACE)
+
+
+def _chunks(docs: DataFrame, model_file: str, size: int) -> DataFrame:
+    """(row, key, chunk, text, after) of ``docs`` (row, key, text): marked texts cut into chunks, each with the characters after it
+    that a piece can reach."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = piece_model(model_file).longest - 1
         for batch in batches:
             rows = []
             for row, key_, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                marked = (SPACE + value if value else "").replace(" ", SPACE)
-                for start in range(0, max(len(marked), 1), size):
+                text = marked(value)
+                for start in range(0, len(text), size):
                     end = start + size
-                    rows.append((row, key_, start // size, len(marked) > size, marked[start:end], marked[end:end + reach]))
+                    rows.append((row, key_, start // size, text[start:end], text[end:end + reach]))
             yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=fields)
 
-    names = ["row", "key", "chunk", "long", "text", "after"]
-    fields = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.string()], strict=True)))
-    return docs.select(F.monotonically_increasing_id(), F.col(key).cast("long"), F.col(text)).mapInArrow(
-        cut, "row long, key long, chunk long, long boolean, text string, after string"
-    )
+    names = ["row", "key", "chunk", "text", "after"]
+    fields = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()], strict=True)))
+    return docs.mapInArrow(cut, "row long, key long, chunk long, text string, after string")
 
 
 def _edge_states(chunks: DataFrame, model_file: str) -> DataFrame:
@@ -252,28 +271,32 @@ def _edge_states(chunks: DataFrame, model_file: str) -> DataFrame:
 
 def encode(docs: DataFrame, key: str, text: str, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """(row, key, chunk, ids): piece ids of whole texts. The ids of a text's chunks, in order, are those
-    of the text; texts of up to ``chunk_chars`` characters have one chunk. Null and empty texts have one
+    of the text; texts of fewer than ``chunk_chars`` characters have one chunk. Null and empty texts have one
     chunk without ids. Rows with equal or null keys are told apart by ``row``."""
     result = "row long, key long, chunk long, ids array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            if "entry" in batch.schema.names:
-                rest = (batch.column(c).to_pylist() for c in ("after", "entry", "exit"))
-                found = [model.between(t + a, len(t), i, o) for t, a, i, o in zip(texts, *rest, strict=True)]
-            else:
-                found = [model.encode(t) for t in texts]
-            offsets = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("row", "key", "chunk")), ids], names=["row", "key", "chunk", "ids"]
-            )
-
-    chunks = _chunks(docs, key, text, model_file, chunk_chars)
-    short = chunks.where(~F.col("long")).select("row", "key", "chunk", "text").mapInArrow(run, result)
-    long_ = saved(chunks.where("long").repartition("row", "chunk"))
+        for whole in batches:
+            for begin in range(0, whole.num_rows, _SLICE_ROWS):
+                batch = whole.slice(begin, _SLICE_ROWS)
+                texts = batch.column("text").to_pylist()
+                if "entry" in batch.schema.names:
+                    rest = (batch.column(c).to_pylist() for c in ("after", "entry", "exit"))
+                    found = [model.between(t + a, len(t), i, o) for t, a, i, o in zip(texts, *rest, strict=True)]
+                else:
+                    found = [model.encode(marked(t)) for t in texts]
+                offsets = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in ("row", "key", "chunk")), ids], names=["row", "key", "chunk", "ids"]
+                )
+
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    is_long = F.coalesce(F.length("text") >= chunk_chars, F.lit(False))
+    short = rows.where(~is_long).select("row", "key", F.lit(0).cast("long").alias("chunk"), "text").mapInArrow(run, result)
+    long_ = saved(_chunks(rows.where(is_long), model_file, chunk_chars).repartition("row", "chunk"))
     edges = _edge_states(long_, model_file)
     return short.unionByName(
         long_.join(edges, ["row", "chunk"]).select("row", "key", "chunk", "text", "after", "entry", "exit").mapInArrow(run, result)
