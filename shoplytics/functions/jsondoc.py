@@ -10,6 +10,7 @@ text (no repeated keys, no trailing text), on which Spark's own JSON functions t
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 
 import sys
@@ -21,22 +22,32 @@ from pyspark.sql import Column, functions as F, types as T
 # Ship these helpers to Python workers by value, so workers need no copy of the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
 # Keys under which an empty-string value stands for an empty list in the event dump.
 EMPTY_LIST_KEYS = ("option", "cart_products")
 
 
+def _no_constant(name):
+    """``NaN`` and the infinities, which Python reads, are not JSON."""
+    raise ValueError(name)
+
+
 def _load_object(text):
     if text is None:
         return None
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_constant=_no_constant)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
 
 
 def _dump(value) -> str:
-    return json.dumps(value, ensure_ascii=False)
+    """JSON text of ``value``; escaped throughout where it holds half a surrogate pair, which no encoding
+    can write."""
+    text = json.dumps(value, ensure_ascii=False)
+    return text if text.isascii() or not _HALF_PAIR.search(text) else json.dumps(value)
 
 
 def _normalise_empty_lists(value, keys: frozenset, under_key: bool = False):
@@ -77,9 +88,17 @@ def cleaned_document(keys: Iterable[str] = EMPTY_LIST_KEYS):
     return clean
 
 
+def _readable(doc: Column) -> Column:
+    """Canonical JSON text with escaped halves of surrogate pairs replaced by U+FFFD, as Spark reads a
+    field that holds one as null."""
+    high, low = r"\\ud[89ab][0-9a-f]{2}(?!\\ud[c-f])", r"(?<!\\ud[89ab][0-9a-f]{2})\\ud[c-f][0-9a-f]{2}"
+    return F.when(doc.contains("\\ud"), F.regexp_replace(doc, f"{high}|{low}", "\ufffd")).otherwise(doc)
+
+
 def json_field_text(doc: Column, field: str) -> Column:
     """A top-level field of canonical JSON text as text: strings as stored, other values as their
     JSON text, absent or null fields as null."""
+    doc = _readable(doc)
     return F.get_json_object(doc, "$." + field) if field.isidentifier() else F.get_json_object(doc, f"$['{field}']")
 
 
@@ -108,7 +127,7 @@ def json_object_list(texts: pd.Series) -> pd.DataFrame:
     kinds, objects = [], []
     for t in texts:
         try:
-            v = json.loads(t) if t is not None else None
+            v = json.loads(t, parse_constant=_no_constant) if t is not None else None
         except (ValueError, RecursionError):
             v = None
         if isinstance(v, dict):

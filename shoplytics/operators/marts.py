@@ -165,3 +165,34 @@ def revenue_by_currency(fact: DataFrame) -> DataFrame:
         F.sum("product_quantity").cast("long").alias("items"),
         F.sum("line_total_usd").alias("total_revenue_usd"),
     )
+
+
+def category_revenue(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Fact rows and USD revenue per product category. A product key with several product rows takes the
+    smallest category name other than 'Unknown', so no line counts twice; a key without one, or without a
+    product row, counts as 'Unknown'. The fact is reduced per product before the join."""
+    category = (
+        dim_products.where(F.col("category_name") != "Unknown")
+        .groupBy("product_key").agg(F.min("category_name").alias("category_name"))
+    )
+    per_product = fact.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("line_total_usd").alias("revenue_usd")
+    )
+    return (
+        per_product.join(category, "product_key", "left")
+        .groupBy(F.coalesce("category_name", F.lit("Unknown")).alias("category_name"))
+        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue_usd").alias("revenue_usd"))
+    )
+
+
+def repeat_customers(fact: DataFrame) -> DataFrame:
+    """Known users (key not -1) with orders on two or more days: distinct orders, told apart by day and
+    order key, and distinct days."""
+    orders = fact.where((F.col("user_key") != -1) & F.col("date_key").isNotNull()).select(
+        "user_key", "date_key", "order_key").distinct()
+    days = orders.groupBy("user_key", "date_key").agg(F.count(F.lit(1)).alias("orders"))
+    return (
+        days.groupBy("user_key")
+        .agg(F.sum("orders").alias("order_count"), F.count(F.lit(1)).alias("day_count"))
+        .where(F.col("day_count") > 1)
+    )

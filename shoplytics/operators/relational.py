@@ -17,14 +17,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the session's cores when it arrives in fewer partitions than
-    that (a small input stored in one large row group), so per-row work that follows is not left
-    to one task; an input already split finer is returned unchanged and not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Whole-row distinct over ``columns`` (all by default): not one row per key."""
     return (df.select(*columns) if columns else df).distinct()

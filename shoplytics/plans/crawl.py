@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplytics.operators import crawl, discovery
 from shoplytics.operators.cleaning import PRODUCT_EVENT_TYPES, filter_event_types, resolve_product_id
 from shoplytics.session import run_folder
-from shoplytics.sources.lists import read_key_list, write_key_list
+from shoplytics.sources.lists import CSV_OPTIONS, read_key_list, write_key_list
 from shoplytics.sources.tables import RawTables
 
 # Brand of the storefront hosts in the shop's data; override with ``spark.shoplytics.brand``.
@@ -78,9 +78,7 @@ def harvest_product_ids_job(spark: SparkSession, root: str, out: str | None = No
     path = _list_folder(spark, out, "product_ids")
     write_key_list(ids, path, "product_id", shard_column="shard")
     return (
-        spark.read.option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        spark.read.options(**CSV_OPTIONS).option("header", "true").option("multiLine", "true")
         .schema("product_id string, shard long")
         .csv(path)
     )
@@ -91,8 +89,8 @@ def new_hosts_job(spark: SparkSession, root: str, out: str | None = None) -> Dat
     list as one day-partition."""
     hosts = discovery.new_hosts(RawTables(spark, root).shop_events)
     path = f"{out}/new_hosts" if out else run_folder(spark, "new_hosts")
-    hosts.repartition("first_day").write.mode("append").partitionBy("first_day").parquet(path)
-    return spark.read.parquet(path).select("domain", F.col("first_day").cast("date").alias("first_day"))
+    hosts.write.mode("append").partitionBy("first_day").parquet(path)
+    return spark.read.schema("domain string, first_day date").parquet(path)
 
 
 def read_key_list_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -190,6 +190,17 @@ def top_products_job(spark: SparkSession, root: str, out: str | None = None) ->
     return publish_table(df, _out(spark, out), "top_products", NAMESPACE, order_by=order, files=1)
 
 
+def category_revenue_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Revenue per product category, published as a table."""
+    m = Models(spark, root)
+    return publish_table(marts.category_revenue(m.fact_sales_order(), m.dim_products()), _out(spark, out), "category_revenue", NAMESPACE)
+
+
+def repeat_customers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Users who ordered on more than one day, published as a table."""
+    return publish_table(marts.repeat_customers(Models(spark, root).fact_sales_order()), _out(spark, out), "repeat_customers", NAMESPACE)
+
+
 def revenue_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     """Total USD revenue and distinct orders per country of the location dimension."""
     m = Models(spark, root)

@@ -7,7 +7,7 @@ buffering, and no existing file is ever replaced.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
@@ -59,16 +59,16 @@ class ExportOutcome:
     error: str | None
 
 
-def export_datasets(datasets: Mapping[str, DataFrame], root: str) -> list[ExportOutcome]:
-    """Export each dataset to ``<root>/<name>`` as JSON lines with every column, values unchanged;
-    a failing dataset is reported and the others still complete."""
+def export_datasets(datasets: Mapping[str, Callable[[], DataFrame]], root: str) -> list[ExportOutcome]:
+    """Export each dataset, opened by its function, to ``<root>/<name>`` as JSON lines with every column,
+    values unchanged; one that can't be opened or written is reported and the others still complete."""
     outcomes = []
-    for name, df in datasets.items():
+    for name, open_dataset in datasets.items():
         try:
-            n = write_json_lines(df, f"{root.rstrip('/')}/{name}")
+            n = write_json_lines(open_dataset(), f"{root.rstrip('/')}/{name}")
             outcomes.append(ExportOutcome(name, n, None))
         except Exception as exc:  # reported per dataset; the remaining exports go on
-            outcomes.append(ExportOutcome(name, None, f"{type(exc).__name__}: {exc}"[:500]))
+            outcomes.append(ExportOutcome(name, None, f"{type(exc).__name__}: {exc}"))
     return outcomes
 
 

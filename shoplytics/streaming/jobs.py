@@ -97,7 +97,7 @@ def _export_batch(folder: str):
             "errorifexists"
         ).json(f"{folder}/rejected/{part}")
         parsed.unpersist()
-        spark.createDataFrame([(attempt,)], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        spark.createDataFrame([(attempt,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             f"{folder}/commits/batch={batch_id}"
         )
 
