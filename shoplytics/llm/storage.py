@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.session import checkpoint_root
@@ -15,4 +17,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw table. Python workers are also told where this package lies, so that those beside the driver
+    find it when it is not installed; on a cluster it must be."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(f"{root}/{name}.parquet")
