@@ -102,6 +102,21 @@ def json_field_text(doc: Column, field: str) -> Column:
     return F.get_json_object(doc, "$." + field) if field.isidentifier() else F.get_json_object(doc, f"$['{field}']")
 
 
+def json_fields(doc: Column) -> Column:
+    """All top-level fields of canonical JSON text as a map, each value as ``json_field_text`` gives it."""
+    return F.from_json(_readable(doc), "map<string,string>")
+
+
+def json_without_field(field: str):
+    """A column function: canonical JSON text of an object without one top-level field."""
+
+    @F.pandas_udf(T.StringType())
+    def without(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if (v := _load_object(t)) is None else _dump({k: x for k, x in v.items() if k != field}))
+
+    return without
+
+
 def json_field_kind(doc: Column, field: str) -> Column:
     """``'string'``, ``'number'``, ``'boolean'``, ``'object'``, ``'array'`` or null (absent or null)."""
     v = F.try_parse_json(doc)

@@ -1,9 +1,9 @@
-"""Generic relational building blocks: keyed deduplication, top-k, global positions, shards, guarded
+"""Generic relational building blocks: the latest row per key, global positions, shards, guarded
 broadcasts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -17,11 +17,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row distinct over ``columns`` (all by default): not one row per key."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
 def duplicate_keys(df: DataFrame, key: str | Sequence[str], count_name: str = "duplicate_count") -> DataFrame:
     """Keys with more than one row, with their row count."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -32,12 +27,6 @@ def duplicate_keys(df: DataFrame, key: str | Sequence[str], count_name: str = "d
     )
 
 
-def drop_conflicting_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Remove every row of a key that occurs more than once."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.join(duplicate_keys(df, keys).select(*keys), keys, "left_anti")
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """The row with the largest ``sequence`` per key (last write wins), all columns kept.
 
@@ -52,26 +41,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str) -> DataFra
     )
 
 
-def first_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One whole row per key, the smallest by ``order`` (a total order given by the caller);
-    rows with a null key form one group."""
-    cols = df.columns
-    packed = F.struct(*order, *[F.col(c).alias(f"_v_{i}") for i, c in enumerate(cols)])
-    best = df.groupBy(key).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(f"_best._v_{i}").alias(c) for i, c in enumerate(cols)])
-
-
-def best_row_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """``row_number() == 1`` per key under ``order``; planned with a per-group limit."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int = 10) -> DataFrame:
-    """The first ``k`` rows under a total ``order`` (ties are cut by the order's last terms)."""
-    return df.orderBy(*order).limit(k)
-
-
 def attach_overall_average(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add the average of ``column`` over all rows to every row (a broadcast one-row aggregate)."""
     avg = df.agg(F.avg(column).alias(name))
@@ -83,16 +52,6 @@ def grand_total(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.agg(F.sum(column).alias(name))
 
 
-def new_keys(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """Distinct keys of ``batch`` not in ``seen``."""
-    return batch.select(key).distinct().join(seen.select(key), key, "left_anti")
-
-
-def append_documents(target: DataFrame, new: DataFrame) -> DataFrame:
-    """Bag union of documents whose fields differ; missing fields become null, nothing is deduplicated."""
-    return target.unionByName(new, allowMissingColumns=True)
-
-
 def global_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -153,7 +112,3 @@ def shard_keys(
 
 def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
-
-
-def keys_of(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return df.select(*columns)

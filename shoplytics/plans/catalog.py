@@ -14,7 +14,7 @@ from shoplytics.operators import extract as X
 from shoplytics.operators.discovery import harvested_ids
 from shoplytics.plans.crawl import storefront_host_frame
 from shoplytics.session import run_folder
-from shoplytics.sources.export import export_catalog, write_json_lines
+from shoplytics.sources.export import export_catalog
 from shoplytics.sources.tables import RawTables
 
 
@@ -89,13 +89,31 @@ def export_catalog_job(spark: SparkSession, root: str, out: str | None = None) -
     """Deduplicated product documents exported as JSON lines and as CSV."""
     folder = _folder(spark, "catalog", out)
     docs, _ = loaded_documents(spark, root)
-    products = cat.dedupe_products(docs)
-    write_json_lines(products, f"{folder}/documents", text_column="document")
-    inferred = spark.read.json(f"{folder}/documents")
-    jsonl_rows, csv_rows = export_catalog(inferred, f"{folder}/jsonl", f"{folder}/csv")
+    cat.dedupe_products(docs).select("product_id", "document").write.parquet(f"{folder}/documents")
+    # Documents may hold fields that differ only in case, which a session of its own keeps apart.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    jsonl_rows, csv_rows = export_catalog(exact.read.parquet(f"{folder}/documents"), f"{folder}/jsonl", f"{folder}/csv")
     return spark.createDataFrame([("jsonl", jsonl_rows), ("csv", csv_rows)], "format string, rows long")
 
 
+def refresh_product_catalog_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The product catalogue brought up to date with the crawled products, written as a new snapshot."""
+    docs, _ = loaded_documents(spark, root)
+    path = _folder(spark, "product_catalog", out)
+    cat.refresh_product_catalog(RawTables(spark, root).product_catalog, cat.dedupe_products(docs)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_documents_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Crawled documents appended to the collection of catalogue documents; rejected files reported by path."""
+    docs, rejected = loaded_documents(spark, root)
+    folder = _folder(spark, "document_collection", out)
+    rejected.write.json(f"{folder}/rejected")
+    cat.append_documents(RawTables(spark, root).product_catalog, docs).write.parquet(f"{folder}/documents")
+    return spark.read.parquet(f"{folder}/documents")
+
+
 def crawl_catalog_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole catalogue crawl over stored responses.
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+
+from shoplytics.functions.jsondoc import json_fields, json_without_field
+from shoplytics.sources.lists import CSV_OPTIONS
 
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -72,21 +75,25 @@ def export_datasets(datasets: Mapping[str, Callable[[], DataFrame]], root: str)
     return outcomes
 
 
-def _flat_for_csv(df: DataFrame) -> DataFrame:
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            cols.append(F.to_json(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
-
-
 def export_catalog(products: DataFrame, jsonl_path: str, csv_path: str, id_field: str = "_id") -> tuple[int, int]:
-    """Write product documents as JSON lines without the document-store id field, and as a headed CSV
-    with nested values as JSON text. Returns the records written in each format."""
-    jsonl_rows = write_json_lines(products.drop(id_field), jsonl_path)
+    """Write product documents (``product_id``, ``document``: JSON text of an object) as JSON lines, without
+    the document store's id field, and as a headed CSV with one column per top-level field. Returns the
+    records written in each format.
+
+    CSV values are text: strings as stored, other values as their JSON text, so ids keep their written form.
+    Fields whose names differ only in case are different columns. The field names, which become the header,
+    are collected. Without any document the header is ``product_id`` alone.
+    """
+    jsonl_rows = write_json_lines(
+        products.select(json_without_field(id_field)("document").alias("document")), jsonl_path, text_column="document"
+    )
+    names = products.select(F.explode(F.json_object_keys("document")).alias("name")).distinct().collect()
+    fields = json_fields(F.col("document"))
     obs = Observation("csv")
-    flat = _flat_for_csv(products).observe(obs, F.count(F.lit(1)).alias("rows"))
-    flat.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(csv_path)
+    flat = (
+        products.select(fields.alias("_fields"))
+        .select(*[F.try_element_at("_fields", F.lit(n)).alias(n) for n in sorted({r["name"] for r in names} | {"product_id"})])
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
+    )
+    flat.write.options(**CSV_OPTIONS).option("header", "true").csv(csv_path)
     return jsonl_rows, int(obs.get.get("rows", 0))

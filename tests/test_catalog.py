@@ -165,3 +165,59 @@ def test_result_files_read_from_a_folder(spark, tmp_path):
         ("h3.example_14.json", 0, "14.5", "number", None),
     ]
     assert [r.path.rsplit("/", 1)[-1] for r in rejected.collect()] == ["h2.example_12.json"]
+
+
+def _result_files(spark, folder, *bodies):
+    """A folder with a result-file table of made-up documents."""
+    rows = [(f"results/h_{i}.json", body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, "path string, body string").write.parquet(f"{folder}/result_files.parquet")
+
+
+def test_exported_catalog_reads_back(spark, tmp_path):
+    _result_files(
+        spark, tmp_path, '{"_id": "x", "product_id": " 1 ", "Sku": "a", "sku": {"k": [1, null]}}',
+        '{"product_id": 2.5, "name": "say \\"hi\\"\\nthere, \\\\"}', '{"product_id": 1, "name": null}',
+    )
+    K.export_catalog_job(spark, str(tmp_path), str(tmp_path / "out"))
+    lines = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "out/catalog/jsonl")).collect()]
+    assert sorted(lines, key=repr) == sorted([
+        {"product_id": " 1 ", "Sku": "a", "sku": {"k": [1, None]}},
+        {"product_id": 2.5, "name": 'say "hi"\nthere, \\'}, {"product_id": 1, "name": None},
+    ], key=repr)
+    import csv
+
+    table = [r for p in (tmp_path / "out/catalog/csv").glob("*.csv") for r in csv.DictReader(p.open(newline="", encoding="utf-8"))]
+    assert {r["product_id"] for r in table} == {" 1 ", "2.5", "1"}
+    by_id = {r["product_id"]: r for r in table}
+    assert (by_id[" 1 "]["Sku"], json.loads(by_id[" 1 "]["sku"])) == ("a", {"k": [1, None]})
+    assert by_id["2.5"]["name"] == 'say "hi"\nthere, \\'
+
+
+def _catalog(spark, folder):
+    spark.createDataFrame(
+        [(1, "old", "c", "k", "t", None), (1, "old", "c", "k", "t", None), (2, "two", None, None, None, None), (None, "n", "", "", "", "")],
+        "product_id long, name string, category_name string, collection string, product_type string, gender string",
+    ).write.parquet(f"{folder}/product_catalog.parquet")
+
+
+def test_crawled_products_replace_catalog_rows(spark, tmp_path):
+    _catalog(spark, tmp_path)
+    _result_files(
+        spark, tmp_path, '{"product_id": 1, "name": "new", "gender": 5}', '{"product_id": "02", "name": "zero"}',
+        '{"product_id": 2, "status": "not_found"}', '{"product_id": "-3", "Name": "x"}',
+    )
+    got = sorted((tuple(r) for r in K.refresh_product_catalog_job(spark, str(tmp_path), str(tmp_path / "out")).collect()), key=repr)
+    assert got == sorted([
+        (1, "new", None, None, None, "5", "crawl"), (-3, None, None, None, None, None, "crawl"),
+        (2, "two", None, None, None, None, "catalog"), (None, "n", "", "", "", "", "catalog"),
+    ], key=repr)
+
+
+def test_appended_documents_keep_their_fields(spark, tmp_path):
+    _catalog(spark, tmp_path)
+    _result_files(spark, tmp_path, '[{"product_id": "1", "Name": null}, 4, {"product_id": "1", "Name": null}]', "broken")
+    got = [(r.origin, json.loads(r.document)) for r in K.append_documents_job(spark, str(tmp_path), str(tmp_path / "out")).collect()]
+    labels = ("name", "category_name", "collection", "product_type", "gender")
+    old = lambda key, *values: ("stored", {"product_id": key} | dict(zip(labels, values, strict=True)))
+    want = [old(1, "old", "c", "k", "t", None)] * 2 + [old(2, "two", None, None, None, None), old(None, "n", "", "", "", "")]
+    assert sorted(got, key=repr) == sorted(want + [("appended", {"product_id": "1", "Name": None})] * 2, key=repr)

@@ -182,3 +182,14 @@ def test_json_safe_columns_at_any_depth(spark):
 
     got = sorted((plain(r) for r in out.collect()), key=lambda r: r[0])
     assert got == want
+
+
+def test_dump_parts_are_merged_per_prefix(spark, tmp_path):
+    """The documents are made up."""
+    rows = [("part0.jsonl", 1, '{"a": 1}'), ("part1.jsonl", 1, '{"a": 2}'), ("part1.jsonl", 2, "{"), ("other.jsonl", 1, '{"option": ""}')]
+    lines = spark.createDataFrame(rows, "file_name string, line_number long, line string")
+    result = D.export_event_dump(lines, str(tmp_path / "out"))
+    assert (result["read"], result["good"], result["bad"], result["written"]) == (4, 3, 1, 3)
+    merged = {p.parent.name: sorted(p.read_text().splitlines()) for p in (tmp_path / "out/merged").glob("*/*.txt")}
+    assert merged == {"prefix=part": ['{"a": 1}', '{"a": 2}'], "prefix=other": ['{"option": []}']}
+    assert [(r.file_name, r.line_number) for r in spark.read.json(str(tmp_path / "out/rejected")).collect()] == [("part1.jsonl", 2)]
