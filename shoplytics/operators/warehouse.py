@@ -238,6 +238,16 @@ def stg_sales_order(events: DataFrame, geo: DataFrame, rates: DataFrame, localiz
     return convert_currency(order_lines_local(events, geo, localized_prices), rates)
 
 
+def fact_from_lines(lines: DataFrame, rates: DataFrame, one_rate: bool = False) -> DataFrame:
+    """Distinct rows of the order lines in US dollars.
+
+    Rates are reduced to distinct (symbol, rate) pairs first: copies of a symbol with an equal rate
+    would only produce rows the distinct removes, so the result is the same without the fan-out.
+    """
+    reduced = one_rate_per_symbol(rates) if one_rate else rates.select("currency_symbol", "exchange_rate_to_usd").distinct()
+    return convert_currency(lines, reduced).distinct()
+
+
 def fact_sales_order(
     events: DataFrame,
     geo: DataFrame,
@@ -245,17 +255,8 @@ def fact_sales_order(
     localized_prices: bool = False,
     one_rate: bool = False,
 ) -> DataFrame:
-    """Distinct rows of the staged order lines.
-
-    Rates are reduced to distinct (symbol, rate) pairs first: copies of a symbol with an equal rate
-    would only produce rows the distinct removes, so the result is the same without the fan-out.
-    """
-    if one_rate:
-        reduced = one_rate_per_symbol(rates)
-    else:
-        reduced = rates.select("currency_symbol", "exchange_rate_to_usd").distinct()
-    staged = convert_currency(order_lines_local(events, geo, localized_prices), reduced)
-    return staged.distinct()
+    """The sales fact table from the raw tables (see ``fact_from_lines``)."""
+    return fact_from_lines(order_lines_local(events, geo, localized_prices), rates, one_rate)
 
 
 # ----------------------------------------------------------------------------- other staging models
@@ -315,20 +316,15 @@ def user_email_pairs(events: DataFrame) -> DataFrame:
 
 
 def stg_user(events: DataFrame) -> DataFrame:
-    """Users seen with exactly one email value; the others are left out entirely.
-
-    A single grouped min/max per key decides it, so the hot guest key ``-1`` is reduced map-side.
-    """
-    per_key = (
-        events.where(F.col("user_id_db").isNotNull() | F.col("email_address").isNotNull())
-        .select(
-            safe_long("user_id_db").alias("user_key"),
-            blank_to_unknown("email_address").alias("email_address"),
-        )
+    """Users seen with exactly one email value; the others are left out entirely. Events are reduced to
+    distinct pairs first, so the hot guest key ``-1`` is small when keys are counted."""
+    return (
+        user_email_pairs(events)
         .groupBy("user_key")
-        .agg(F.min("email_address").alias("lo"), F.max("email_address").alias("hi"))
+        .agg(F.min("email_address").alias("email_address"), F.count(F.lit(1)).alias("_values"))
+        .where(F.col("_values") == 1)
+        .drop("_values")
     )
-    return per_key.where(F.col("lo") == F.col("hi")).select("user_key", F.col("lo").alias("email_address"))
 
 
 def duplicate_user_keys(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplytics.operators import crawl, discovery
 from shoplytics.operators.cleaning import PRODUCT_EVENT_TYPES, filter_event_types, resolve_product_id
-from shoplytics.session import run_folder
+from shoplytics.session import checkpoint_root, run_folder
 from shoplytics.sources.lists import CSV_OPTIONS, read_key_list, write_key_list
 from shoplytics.sources.tables import RawTables
 
@@ -110,8 +110,15 @@ def read_key_list_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 # ----------------------------------------------------------------------------- frontier and ledger
 
+def stored_hosts(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    """The storefront hosts, computed once and stored: the frontier's jobs check their number and read them
+    several times, which would otherwise scan the events each time."""
+    checkpoint_root(spark)
+    return storefront_host_frame(spark, root, brand).checkpoint()
+
+
 def frontier_frame(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
-    return crawl.crawl_frontier(storefront_host_frame(spark, root, brand), product_id_frame(spark, root))
+    return crawl.crawl_frontier(stored_hosts(spark, root, brand), product_id_frame(spark, root))
 
 
 def crawl_frontier_job(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +140,7 @@ def upsert_ledger_job(spark: SparkSession, root: str, out: str | None = None) ->
 def pending_tasks_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
     """Frontier tasks not yet crawled successfully."""
     return crawl.pending_tasks_from_lists(
-        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
+        stored_hosts(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
     ).select(*crawl.FRONTIER_COLUMNS)
 
 
@@ -144,14 +151,14 @@ def ledger_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def crawl_progress_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
     """Run summary of the storefront frontier, counted from the host and id lists and the ledger."""
     return crawl.crawl_progress(
-        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
+        stored_hosts(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
     )
 
 
 def pending_by_shard_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
     """Tasks, completed and pending tasks per product-id shard, for dispatching one shard per run."""
     return crawl.pending_by_shard(
-        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
+        stored_hosts(spark, root, brand), product_id_frame(spark, root), current_ledger_frame(spark, root)
     )
 
 
@@ -180,7 +187,7 @@ def update_ledger_from_fetches_job(spark: SparkSession, root: str, out: str | No
 def resume_pending_tasks_job(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
     """Frontier tasks still pending once this run's stored outcomes are in the ledger."""
     return crawl.pending_tasks_from_lists(
-        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), updated_ledger_frame(spark, root)
+        stored_hosts(spark, root, brand), product_id_frame(spark, root), updated_ledger_frame(spark, root)
     ).select(*crawl.FRONTIER_COLUMNS)
 
 
@@ -188,5 +195,5 @@ def shard_progress_after_run_job(spark: SparkSession, root: str, brand: str | No
     """Tasks, completed and pending tasks per shard once this run's stored outcomes are in the ledger,
     to pick the next shard to dispatch."""
     return crawl.pending_by_shard(
-        storefront_host_frame(spark, root, brand), product_id_frame(spark, root), updated_ledger_frame(spark, root)
+        stored_hosts(spark, root, brand), product_id_frame(spark, root), updated_ledger_frame(spark, root)
     )

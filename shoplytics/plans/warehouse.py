@@ -260,19 +260,23 @@ def build_models(spark: SparkSession, root: str, out: str | None = None, namespa
     """Build and publish every model; returns the published frames by model name.
 
     Staging models become temporary views; dimensions, the fact and the marts are written as
-    external tables under ``<out>/<namespace>``, each fully replaced. The marts read the written
-    fact and dimensions, so the fact pipeline runs once.
+    external tables under ``<out>/<namespace>``, each fully replaced. The order lines are written once, for
+    the staging view and the fact; the marts read the written fact and dimensions.
     """
     target = _out(spark, out)
     m = Models(spark, root)
     built: dict[str, DataFrame] = {}
-    for name in ("stg_date", "stg_ip_location", "stg_products", "stg_user", "stg_sales_order"):
+    for name in ("stg_date", "stg_ip_location", "stg_products", "stg_user"):
         built[name] = publish_view(getattr(m, name)(), name)
+    lines = publish_table(m.order_lines_local(), target, "order_lines_local", namespace)
+    built["stg_sales_order"] = publish_view(wh.convert_currency(lines, m.raw.currency_rates), "stg_sales_order")
     built["dim_date"] = publish_table(wh.dim_date(built["stg_date"]), target, "dim_date", namespace)
     built["dim_ip_location"] = publish_table(wh.dim_ip_location(built["stg_ip_location"]), target, "dim_ip_location", namespace)
     built["dim_products"] = publish_table(wh.dim_products(built["stg_products"]), target, "dim_products", namespace)
     built["dim_user"] = publish_table(wh.dim_user(built["stg_user"]), target, "dim_user", namespace)
-    fact = publish_table(m.fact_sales_order(), target, "fact_sales_order", namespace)
+    fact = publish_table(
+        wh.fact_from_lines(lines, m.raw.currency_rates), target, "fact_sales_order", namespace
+    )
     built["fact_sales_order"] = fact
     built["total_revenue"] = publish_table(marts.total_revenue(fact), target, "total_revenue", namespace, files=1)
     built["daily_quantity"] = publish_table(
