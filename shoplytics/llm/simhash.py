@@ -89,31 +89,45 @@ def near_groups(
 ) -> DataFrame:
     """(node, component) of all nodes with a link, for ``prints`` (node, fingerprint), one row per node.
 
-    Nodes link when their fingerprints differ in at most ``distance`` bits and ``verify``, which gets a
-    table of links (a, b) and returns those that hold, keeps the link. Nulls link to nothing.
+    Nodes link when their fingerprints differ in at most ``distance`` bits and ``verify`` keeps the link.
+    Nulls link to nothing. Every node is put into one bucket per mask of ``_block_masks``.
+    """
+    masks = _block_masks(distance)
+    return bucket_groups(
+        prints.where(F.col("node").isNotNull() & F.col("fingerprint").isNotNull())
+        .select(
+            "node", "fingerprint",
+            F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("band", "block"),
+        ),
+        lambda a, b: bits_apart(a, b) <= distance, verify,
+    )
+
+
+def bucket_groups(
+    buckets: DataFrame, alike: Callable[[Column, Column], Column],
+    verify: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """(node, component) of all nodes with a link, for ``buckets`` (node, fingerprint, band, block).
+
+    Nodes link when they share a bucket (band, block), ``alike`` holds for their fingerprints and
+    ``verify``, which gets a table of links (a, b) and returns those that hold, keeps the link.
 
-    Every node is put into one bucket per mask of ``_block_masks``. Links are found in two steps, so that
+    Links are found in two steps, so that
     a bucket full of near copies yields a number of rows in proportion to its nodes: first each node is
     compared with two nodes of its bucket that a hash picks, two of the links found for it are taken, and
     all are contracted to components; then only pairs of a bucket that are still in different components
     are made. Links inside a component change nothing, so no link between components is lost.
     """
-    masks = _block_masks(distance)
     bucket = Window.partitionBy("band", "block")
     pick = F.struct(F.xxhash64("band", "node").alias("h"), "node", "fingerprint")
-    near = lambda hub: (hub["node"] != F.col("node")) & (bits_apart(hub["fingerprint"], F.col("fingerprint")) <= distance)
+    near = lambda hub: (hub["node"] != F.col("node")) & alike(hub["fingerprint"], F.col("fingerprint"))
     crowded = saved(
-        prints.where(F.col("node").isNotNull() & F.col("fingerprint").isNotNull())
-        .select(
-            "node", "fingerprint",
-            F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("band", "block"),
-        )
-        .select(
+        buckets.select(
             "*", F.min(pick).over(bucket).alias("low"), F.max(pick).over(bucket).alias("high"),
             F.count(F.lit(1)).over(bucket).alias("n"),
         )
         .where((F.col("low.node") != F.col("high.node")) & (
-            (F.col("n") > 2) | (bits_apart(F.col("low.fingerprint"), F.col("high.fingerprint")) <= distance)))
+            (F.col("n") > 2) | alike(F.col("low.fingerprint"), F.col("high.fingerprint"))))
         .select(
             "node", "fingerprint", "band", "block",
             F.transform(F.filter(F.array("low", "high"), near), lambda hub: hub["node"]).alias("hubs"),
@@ -138,7 +152,7 @@ def near_groups(
         right,
         (F.col("l.band") == F.col("r.band")) & (F.col("l.block") == F.col("r.block"))
         & (F.col("l.component") < F.col("r.component"))
-        & (bits_apart(F.col("l.fingerprint"), F.col("r.fingerprint")) <= distance),
+        & alike(F.col("l.fingerprint"), F.col("r.fingerprint")),
     ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
     own = lambda side: F.coalesce(F.col(f"{side}.component"), F.col(f"k.{side[1:]}"))
     links = keep(ordered(rest).join(tried, ["a", "b"], "left_anti")).alias("k")
