@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplytics.llm import (
-    blockmax, chat, hnsw, lines, packing, sentencepiece, simhash, toxicity, vectors, warc, wordpiece,
+    blockmax, chat, hnsw, lines, nearvectors, packing, sentencepiece, simhash, toxicity, vectors, warc, wordpiece,
 )
 from shoplytics.llm.storage import read_table
 from shoplytics.session import checkpoint_root
@@ -96,6 +96,15 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     return hnsw.nearest(items, items.where("key % 20 = 0"), 20).withColumnRenamed("key", "vec_id")
 
 
+def near_duplicate_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every embedding, by links of a cosine of 0.9 or more, and whether it is kept."""
+    found = nearvectors.near_duplicate_vectors(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    return found.select(
+        F.col("key").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+        F.coalesce(F.col("key") == F.col("component"), F.lit(False)).alias("kept"),
+    )
+
+
 def exact_top_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The five embeddings with the greatest inner product over weights in 256ths, of every fiftieth one."""
     usable = vectors.usable(read_table(spark, root, "embeddings"), "vec_id", "embedding")
