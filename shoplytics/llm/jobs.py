@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplytics.llm import (
-    blockmax, chat, hnsw, lines, nearvectors, packing, sentencepiece, simhash, toxicity, vectors, warc, wordpiece,
+    blockmax, chat, hnsw, lines, nearvectors, packing, resampling, sentencepiece, simhash, toxicity, vectors, warc, wordpiece,
 )
 from shoplytics.llm.storage import read_table
 from shoplytics.session import checkpoint_root
@@ -105,6 +105,12 @@ def near_duplicate_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def benchmark_like_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of all documents, drawn so that their words are spread as in the benchmark texts."""
+    docs, target = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return resampling.resample(docs, target, "doc_id", "text", "text").withColumnRenamed("key", "doc_id")
+
+
 def exact_top_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The five embeddings with the greatest inner product over weights in 256ths, of every fiftieth one."""
     usable = vectors.usable(read_table(spark, root, "embeddings"), "vec_id", "embedding")
