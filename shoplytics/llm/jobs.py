@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplytics.llm import (
-    blockmax, chat, hnsw, lines, nearvectors, packing, resampling, sentencepiece, simhash, toxicity, vectors, warc, wordpiece,
+    blockmax, chat, hnsw, lines, nearvectors, packing, phrases, resampling, sentencepiece, simhash, toxicity, vectors,
+    warc, wordpiece,
 )
 from shoplytics.llm.storage import read_table
 from shoplytics.session import checkpoint_root
@@ -111,6 +112,11 @@ def benchmark_like_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return resampling.resample(docs, target, "doc_id", "text", "text").withColumnRenamed("key", "doc_id")
 
 
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents."""
+    return phrases.collocations(read_table(spark, root, "documents"), "text", "lang")
+
+
 def exact_top_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The five embeddings with the greatest inner product over weights in 256ths, of every fiftieth one."""
     usable = vectors.usable(read_table(spark, root, "embeddings"), "vec_id", "embedding")

@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shoplytics.llm import resampling
@@ -42,9 +43,17 @@ def one_by_one(docs, target):
     return {k: tuple(v) for k, v in rows.items()}
 
 
-@pytest.mark.parametrize("piece", [64, 1 << 20])
-def test_scores_and_ranks_equal_those_of_plain_python(spark, monkeypatch, piece):
-    monkeypatch.setattr(resampling, "_SLICE", piece)
+@pytest.mark.parametrize("longest", [1, 2, 4])
+def test_a_text_in_slices_has_the_same_features(monkeypatch, longest):
+    text = "Gold ring, für dich. " * 50
+    whole = [np.sort(b) for _, b in resampling.feature_buckets(text, longest=longest)]
+    monkeypatch.setattr(resampling, "_SLICE", 9)
+    slices = list(resampling.feature_buckets(text, longest=longest))
+    assert len(slices) > 20 and sum(n for n, _ in slices) == 200
+    assert len(whole) == 1 and np.array_equal(np.sort(np.concatenate([b for _, b in slices])), whole[0])
+
+
+def test_scores_and_ranks_equal_those_of_plain_python(spark):
     rng = random.Random(3)
     words = ["Gold", "ring", "é", "für", "x1", "東京", "a-b", "don't", "RING", "silver_9", "\x7f", "İ", "K"]
     docs = [(i, " ".join(rng.choices(words, k=rng.randrange(60))) + rng.choice([".", "\n", "  "])) for i in range(300)]
