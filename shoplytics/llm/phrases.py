@@ -24,9 +24,9 @@ MIN_COUNT = 30
 #: One text in this many is in the sample, where a phrase needs ``SAMPLE_COUNT`` occurrences to be proposed.
 SAMPLE_SHARE = 8
 SAMPLE_COUNT = 2
-#: Size of the set of proposals that every task gets. A phrase is in the set if the bit that its hash names is one.
-#: In a crowded set some phrases are counted needlessly; none is missed.
-SET_BITS = 1 << 27
+#: Every task gets the set of proposals, in which a phrase is one bit that its hash names. The set has about 16 bits
+#: for each proposal, but at most these (32 MB). In a crowded set some phrases are counted needlessly; none is missed.
+SET_BITS = 1 << 28
 _PART_BITS = 1 << 20
 #: Bytes of text that a task counts at a time.
 _TEXT_BYTES = 8 << 20
@@ -167,7 +167,9 @@ def frequent_phrases(
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")).where(F.length("text") > 0)
     sample = texts.sample(1 / sample_share, seed=1)
-    known, counted = PhraseSet(set_bits).with_phrases(_proposals(sample, longest - 1, sample_count)), None
+    proposals = saved(_proposals(sample, longest - 1, sample_count))
+    size = min(set_bits, 1 << max((16 * proposals.count()).bit_length(), 10))
+    known, counted = PhraseSet(size).with_phrases(proposals), None
     frequent = totals = None
     while True:
         # The first pass counts every single word, also the rare ones, which the totals need.
