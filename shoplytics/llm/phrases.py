@@ -1,9 +1,11 @@
 """Frequent phrases and collocations, by Toivonen's sampling method.
 
-A sample proposes phrases. One pass over all texts then counts, exactly, the proposed phrases and their negative
-border: those that are not proposed although everything inside them is. If part of the border turns out frequent,
-longer phrases may have been missed, so it joins the proposals and another pass counts what that opens up, until
-no border phrase is frequent. As a phrase is never more frequent than its parts, nothing frequent is left out then.
+A sample proposes phrases. One pass over all texts then counts the proposed phrases and their negative border:
+those that are not proposed although everything inside them is. Border phrases are many and nearly all rare, so only
+their hashes are exchanged. If part of the border turns out frequent, an expansion pass counts those phrases and all
+that hold one of them. As a phrase is never more frequent than its parts, a frequent phrase that the first pass didn't
+count holds a frequent border phrase; so the search is closed then. All that is returned has been counted by its words,
+never by a hash alone.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ SAMPLE_COUNT = 2
 SET_BITS = 1 << 28
 _PART_BITS = 1 << 20
 #: Bytes of text that a task counts at a time.
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 4 << 20
 _BREAK = b"\xff"
 #: Lower-cases A-Z and marks the characters that end a piece of text with a byte that UTF-8 never has.
 _PIECES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256)).lower()
@@ -48,15 +50,6 @@ class PhraseSet:
         at = hashes & np.uint64(self.size - 1)
         return (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def column(self, hashes: str) -> Column:
-        """Whether each phrase is in the set."""
-
-        @F.pandas_udf("boolean")
-        def has(values: pd.Series) -> pd.Series:
-            return pd.Series(self.has(values.to_numpy().view(np.uint64)))
-
-        return has(hashes)
-
     def with_phrases(self, hashes: DataFrame) -> PhraseSet:
         """This set and the phrases of ``hashes`` (hash), whose bits are put together in parts by many tasks."""
         size = min(_PART_BITS, self.size)
@@ -75,13 +68,20 @@ class PhraseSet:
         return PhraseSet(self.size, bits)
 
 
-def count_phrases(texts: list[str], lang: str, longest: int, known: PhraseSet, counted: PhraseSet | None) -> Iterator[tuple]:
-    """(words, hashes, counts, phrases) for each length up to ``longest``, over pieces of text. ``phrases`` gives
-    the phrases that numbers stand for.
+def _table(lang: str | None, phrases: list[str] | None, words: int, hashes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    text = lambda values: pd.Series(values, index=range(len(n)), dtype=object)
+    return pd.DataFrame({"lang": text(lang), "phrase": text(phrases), "words": words, "hash": hashes, "n": n})
+
+
+def count_phrases(
+    texts: list[str], lang: str, longest: int, known: PhraseSet, failures: PhraseSet | None = None
+) -> Iterator[pd.DataFrame]:
+    """Counts of the phrases in pieces of text, as (lang, phrase, words, hash, n), one table for each length.
 
-    A longer phrase counts if what is left without its last word and without its first are both in ``known``; and
-    if they weren't yet in ``counted``, whose phrases an earlier pass has dealt with."""
-    data = b"\xff".join(t.encode("utf-8", "surrogatepass").translate(_PIECES) for t in texts)
+    The first pass counts the phrases in ``known`` whose parts are all in it too, and without their text their
+    border. The number of words comes first, as the count of phrases of no words. With ``failures``, it counts
+    instead the phrases that hold one of these, if the first pass hasn't."""
+    data = _BREAK.join(t.encode("utf-8", "surrogatepass").translate(_PIECES) for t in texts)
     tokens = data.replace(_BREAK, b" \xff ").split()
     numbers = defaultdict(count().__next__, {_BREAK: -1})
     word = np.fromiter(map(numbers.__getitem__, tokens), dtype=np.int64, count=len(tokens))
@@ -91,31 +91,41 @@ def count_phrases(texts: list[str], lang: str, longest: int, known: PhraseSet, c
     seed = xxhash.xxh64_intdigest(lang.encode())
     word_hash = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers if w != _BREAK], dtype=np.uint64)
     start = np.flatnonzero(word >= 0)
+    if failures is None:
+        yield _table(lang, None, 0, np.zeros(1, dtype=np.int64), np.array([len(start)]))
+    # For each place in the text: the number of the phrase that begins there, whether the first pass counts it, and
+    # whether it holds a failure.
     code, hashes = word[start], np.zeros(1, dtype=np.uint64)
-    old = np.full(len(start), counted is not None)
+    inside, failed = np.ones(len(start), dtype=bool), np.zeros(len(start), dtype=bool)
     for words in range(1, longest + 1):
         kinds, first, kind, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-        last = word_hash[word[start[first] + words - 1]]
-        hashes = (hashes[kinds // size if words > 1 else np.zeros(len(kinds), dtype=np.int64)] * np.uint64(0x9E3779B97F4A7C15)) ^ last
+        at = start[first]
+        hashes = hashes[kinds // size if words > 1 else np.zeros(len(kinds), dtype=np.int64)] * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= word_hash[word[at + words - 1]]
         hashes ^= hashes >> np.uint64(29)
         hashes *= np.uint64(0xBF58476D1CE4E5B9)
         hashes ^= hashes >> np.uint64(32)
-        new = np.flatnonzero(~old[first])
-        places = start[first[new]]
-        yield words, hashes[new], n[new], lambda at=places, k=words: [b" ".join(tokens[i:i + k]).decode("utf-8", "replace") for i in at.tolist()]
+        counted = inside[first] & known.has(hashes)
+        holds = failed[first] | failures.has(hashes) if failures else np.zeros(len(kinds), dtype=bool)
+        some = np.flatnonzero(holds & ~counted if failures else counted)
+        if len(some):
+            text = [b" ".join(tokens[i:i + words]).decode() for i in at[some].tolist()] if known.bits is not None else None
+            yield _table(lang, text, words, hashes[some].view(np.int64), n[some])
+        if not failures and not counted.all():
+            yield _table(None, None, words, hashes[~counted].view(np.int64), n[~counted])
         if words == longest:
             return
-        # A phrase can grow where it and the one that begins a word later are both known.
-        ok = known.has(hashes)[kind]
-        before = old & (counted or known).has(hashes)[kind]
-        number = np.full(len(word) + 1, -1, dtype=np.int64)
-        number[start[ok]] = kind[ok]
-        was = np.zeros(len(word) + 1, dtype=bool)
-        was[start[before]] = True
-        grows = start[ok & (number[start + 1] >= 0)]
-        if not len(grows):
+        # A phrase can be frequent only if it and the one that begins a word later can be.
+        number, inside, failed = (np.full(len(word) + 1, x) for x in (-1, False, False))
+        grows = (counted | holds)[kind]
+        number[start[grows]] = kind[grows]
+        inside[start], failed[start] = counted[kind], holds[kind]
+        start = start[grows]
+        start = start[number[start + 1] >= 0]
+        if not len(start):
             return
-        start, code, old = grows, number[grows] * size + word[grows + words], was[grows] & was[grows + 1]
+        code = number[start] * size + word[start + words]
+        inside, failed = inside[start] & inside[start + 1], failed[start] | failed[start + 1]
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[str]]]:
@@ -132,26 +142,25 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[str]]]:
             yield lang, some
 
 
-def _counts(texts: DataFrame, longest: int, known: PhraseSet, counted: PhraseSet | None) -> DataFrame:
-    """(lang, phrase, words, hash, n) of the phrases that ``count_phrases`` counts in ``texts`` (lang, text)."""
+def _counts(texts: DataFrame, longest: int, known: PhraseSet, failures: PhraseSet | None = None) -> DataFrame:
+    """The counts of ``count_phrases`` over all ``texts`` (lang, text)."""
 
     def count_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, some in _chunks(batches):
-            for words, hashes, n, phrases in count_phrases(some, lang, longest, known, counted):
-                if len(n):
-                    yield pd.DataFrame({"lang": lang, "phrase": phrases(), "words": words, "hash": hashes.view(np.int64), "n": n})
+            yield from count_phrases(some, lang, longest, known, failures)
 
     found = texts.mapInPandas(count_all, _COUNTED)
-    return found.groupBy("lang", "phrase").agg(F.max("words").alias("words"), F.max("hash").alias("hash"), F.sum("n").alias("n"))
+    return found.groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n"))
 
 
 def _proposals(sample: DataFrame, longest: int, sample_count: int) -> DataFrame:
     """Hashes of the phrases that occur ``sample_count`` times in the sample; only hashes are exchanged."""
+    everything = PhraseSet(SET_BITS)
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, some in _chunks(batches):
-            for _, found, n, _ in count_phrases(some, lang, longest, PhraseSet(SET_BITS), None):
-                yield pd.DataFrame({"hash": found.view(np.int64), "n": n})
+            for found in count_phrases(some, lang, longest, everything):
+                yield found[["hash", "n"]]
 
     return sample.mapInPandas(hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= sample_count)
 
@@ -163,25 +172,21 @@ def frequent_phrases(
     """All phrases of up to ``longest`` words that occur at least ``min_count`` times in the texts of a language,
     as (lang, phrase, words, n), and the number of all words of each language as (lang, total).
 
-    The sample decides how many passes are needed, at most ``longest`` and one for the sample, but not the result.
+    The sample decides how much the two passes over all texts have to count, but not the result.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")).where(F.length("text") > 0)
     sample = texts.sample(1 / sample_share, seed=1)
     proposals = saved(_proposals(sample, longest - 1, sample_count))
     size = min(set_bits, 1 << max((16 * proposals.count()).bit_length(), 10))
-    known, counted = PhraseSet(size).with_phrases(proposals), None
-    frequent = totals = None
-    while True:
-        # The first pass counts every single word, also the rare ones, which the totals need.
-        found = saved(_counts(texts, longest, known, counted).where((F.col("words") == 1) | (F.col("n") >= min_count)))
-        if frequent is None:
-            totals = found.where(F.col("words") == 1).groupBy("lang").agg(F.sum("n").alias("total"))
-        found = found.where(F.col("n") >= min_count)
-        frequent = found if frequent is None else frequent.unionByName(found)
-        failures = saved(found.where(F.col("words") < longest).where(~known.column("hash")).select("hash"))
-        if failures.isEmpty():
-            return frequent.select("lang", "phrase", "words", "n"), totals
-        known, counted = known.with_phrases(failures), known
+    known = PhraseSet(size).with_phrases(proposals)
+    found = saved(_counts(texts, longest, known).where((F.col("n") >= min_count) | (F.col("words") == 0)))
+    totals = found.where(F.col("words") == 0).select("lang", F.col("n").alias("total"))
+    frequent = found.where(F.col("phrase").isNotNull())
+    border = found.where(F.col("phrase").isNull() & (F.col("words") > 0))
+    if not border.isEmpty():
+        failures = PhraseSet(size).with_phrases(border)
+        frequent = frequent.unionByName(saved(_counts(texts, longest, known, failures).where(F.col("n") >= min_count)))
+    return frequent.select("lang", "phrase", "words", "n"), totals
 
 
 def _joined(words: Column, start: int | Column, length: int | Column) -> Column:
