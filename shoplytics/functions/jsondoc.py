@@ -1,19 +1,20 @@
-"""JSON text helpers with the document dump's own parsing rules.
+"""Reading and editing JSON text without changing what it says.
 
-A line is a good document when it holds exactly one JSON object (white space around it allowed;
-with a repeated key the last value counts). Spark's JSON readers disagree with that rule in both
-directions (they accept trailing text and reject repeated keys), so the check runs in an
-Arrow-batched Python function that only parses and re-serialises. Its output is canonical JSON
-text (no repeated keys, no trailing text), on which Spark's own JSON functions then do the rest.
+The document dump has its own rule: a line is a good document when it holds exactly one JSON object (white space
+around it allowed; with a repeated key the last value counts). Spark's JSON readers disagree with that rule, and
+parsers in general shorten long numbers and give up on deep nesting. So a text is read here token by token, with the
+open brackets on a stack: numbers keep their digits, and neither depth nor length is limited.
+
+Canonical text, as these functions return it, has no repeated keys, no escapes that aren't needed, and one space after
+each colon and comma.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
-
 import sys
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,115 +24,193 @@ from pyspark.sql import Column, functions as F, types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HALF_PAIR = re.compile("[\ud800-\udfff]")
+_TOKEN = re.compile(
+    r'[ \t\n\r]*+(?:("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|true|false|null)|([\[{])|([\]}])|([:,]))"
+)
+_STRING, _SCALAR, _OPEN, _CLOSE, _SIGN = 1, 2, 3, 4, 5
+# What may come next: a value, an array's first value, a key, an object's first key, a colon, or what follows a value.
+_VALUE, _FIRST_VALUE, _KEY, _FIRST_KEY, _COLON, _AFTER = range(6)
 
 # Keys under which an empty-string value stands for an empty list in the event dump.
 EMPTY_LIST_KEYS = ("option", "cart_products")
 
+FIELD = T.StructType([T.StructField("kind", T.StringType()), T.StructField("text", T.StringType())])
 
-def _no_constant(name):
-    """``NaN`` and the infinities, which Python reads, are not JSON."""
-    raise ValueError(name)
 
+def _dump(value: str) -> str:
+    """JSON text of a string; escaped throughout where it holds half a surrogate pair, which no encoding can write."""
+    text = json.dumps(value, ensure_ascii=False)
+    return text if text.isascii() or not _HALF_PAIR.search(text) else json.dumps(value)
 
-def _load_object(text):
-    if text is None:
-        return None
-    try:
-        value = json.loads(text, parse_constant=_no_constant)
-    except (ValueError, RecursionError):
+
+def _string(token: str) -> str:
+    """The string that a JSON string stands for, with U+FFFD for halves of surrogate pairs."""
+    return _HALF_PAIR.sub("\ufffd", json.loads(token)) if "\\" in token else token[1:-1]
+
+
+def parse(text: str | None, empty_list_keys: frozenset[str] = frozenset()) -> dict[str, str] | list[str] | None:
+    """The members of a JSON object, or the elements of an array, each as canonical text; null for anything else.
+
+    Names are the canonical text of the keys. An empty string held under one of ``empty_list_keys``, or in a list
+    held there, at any depth, becomes an empty list."""
+    found: dict[str, str] | list[str] | None = None
+    name = ""
+    out: list[str] = []  # of the member being read
+    # An open object: where its members begin and end in ``out``, by key, and the last key. An open array: nothing.
+    inside: list[tuple[dict, list] | None] = []
+    listed: list[bool] = []  # whether empty strings become lists, by open bracket
+    under, expected, at = False, _VALUE, 0
+    for token in _TOKEN.finditer(text or ""):
+        if token.start() != at:
+            return None
+        at, kind = token.end(), token.lastindex
+        piece = token[kind]
+        if kind == _STRING and "\\" in piece:
+            piece = _dump(json.loads(piece))
+        if expected in (_KEY, _FIRST_KEY) and kind == _STRING:
+            if len(inside) == 1:
+                name = piece
+            else:
+                spans, last = inside[-1]
+                if last:
+                    spans[last[0]] = spans[last[0]][0], len(out)
+                if piece in spans:
+                    first, end = spans[piece]
+                    out[first:end] = [""] * (end - first)
+                spans[piece], last[:] = (len(out), 0), [piece]
+                out.append(piece + ": ")
+            under = bool(empty_list_keys) and _string(piece) in empty_list_keys
+            expected = _COLON
+            continue
+        if kind == _SIGN:
+            if piece == ":" and expected == _COLON:
+                expected = _VALUE
+            elif piece == "," and expected == _AFTER and inside:
+                expected = _VALUE if inside[-1] is None else _KEY
+                under = listed[-1]
+                if len(inside) > 1:
+                    out.append(", ")
+            else:
+                return None
+            continue
+        if kind == _CLOSE:
+            if not inside or (inside[-1] is None) != (piece == "]") or expected not in (_AFTER, _FIRST_VALUE if piece == "]" else _FIRST_KEY):
+                return None
+            inside.pop()
+            listed.pop()
+            if not inside:
+                return found if not text[at:].strip(" \t\n\r") else None
+            out.append(piece)
+        elif expected not in (_VALUE, _FIRST_VALUE):
+            return None
+        elif kind == _OPEN:
+            if not inside:
+                found = {} if piece == "{" else []
+            else:
+                out.append(piece)
+            inside.append(({}, []) if piece == "{" else None)
+            listed.append(under)
+            expected = _FIRST_KEY if piece == "{" else _FIRST_VALUE
+            continue
+        elif not inside:
+            return None
+        else:
+            out.append("[]" if under and piece == '""' else piece)
+        expected = _AFTER
+        if len(inside) == 1:
+            if isinstance(found, dict):
+                found[name] = "".join(out)
+            else:
+                found.append("".join(out))
+            out.clear()
+    return None
+
+
+def object_text(members: dict[str, str]) -> str:
+    return "{" + ", ".join([f"{name}: {value}" for name, value in members.items()]) + "}"
+
+
+def kind_of(value: str | None) -> str | None:
+    """``'string'``, ``'number'``, ``'boolean'``, ``'object'`` or ``'array'``; null for null and for nothing."""
+    if value is None or value == "null":
         return None
-    return value if isinstance(value, dict) else None
+    return {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}.get(value[0], "number")
 
 
-def _dump(value) -> str:
-    """JSON text of ``value``; escaped throughout where it holds half a surrogate pair, which no encoding
-    can write."""
-    text = json.dumps(value, ensure_ascii=False)
-    return text if text.isascii() or not _HALF_PAIR.search(text) else json.dumps(value)
+def text_of(value: str | None) -> str | None:
+    """A value as text: a string as it is, another value as its JSON text, null as null."""
+    if value is None or value == "null":
+        return None
+    return _string(value) if value[0] == '"' else value
 
 
-def _normalise_empty_lists(value, keys: frozenset, under_key: bool = False):
-    """Replace ``""`` held under one of ``keys``, or inside a list held there, by ``[]``; objects
-    nested anywhere are cleaned by their own keys."""
-    if isinstance(value, dict):
-        return {k: _normalise_empty_lists(v, keys, k in keys) for k, v in value.items()}
-    if isinstance(value, list):
-        return [_normalise_empty_lists(item, keys, under_key) for item in value]
-    if under_key and value == "":
-        return []
-    return value
+def _object(text: str | None, empty_list_keys: frozenset[str] = frozenset()) -> dict[str, str] | None:
+    found = parse(text, empty_list_keys)
+    return found if isinstance(found, dict) else None
 
 
 @F.pandas_udf(T.StringType())
 def json_object_text(texts: pd.Series) -> pd.Series:
     """Canonical JSON text of an object, or null when the text is not exactly one JSON object."""
-    return texts.map(lambda t: None if (v := _load_object(t)) is None else _dump(v))
+    return texts.map(lambda t: None if (v := _object(t)) is None else object_text(v))
 
 
 def cleaned_document(keys: Iterable[str] = EMPTY_LIST_KEYS):
-    """A column function: canonical JSON text of the cleaned document (``_id`` as text), or null for a
-    bad line."""
+    """A column function: canonical JSON text of the cleaned document (``_id`` as text), or null for a bad line."""
     wanted = frozenset(keys)
 
     @F.pandas_udf(T.StringType())
     def clean(texts: pd.Series) -> pd.Series:
-        def one(t):
-            v = _load_object(t)
-            if v is None:
+        def one(text):
+            members = _object(text, wanted)
+            if members is None:
                 return None
-            if "_id" in v and not isinstance(v["_id"], str):
-                v["_id"] = _dump(v["_id"])
-            return _dump(_normalise_empty_lists(v, wanted))
+            if (key := members.get('"_id"')) and key[0] != '"':
+                members['"_id"'] = _dump(key)
+            return object_text(members)
 
         return texts.map(one)
 
     return clean
 
 
-def _readable(doc: Column) -> Column:
-    """Canonical JSON text with escaped halves of surrogate pairs replaced by U+FFFD, as Spark reads a
-    field that holds one as null."""
-    high, low = r"\\ud[89ab][0-9a-f]{2}(?!\\ud[c-f])", r"(?<!\\ud[89ab][0-9a-f]{2})\\ud[c-f][0-9a-f]{2}"
-    return F.when(doc.contains("\\ud"), F.regexp_replace(doc, f"{high}|{low}", "\ufffd")).otherwise(doc)
+def json_fields(doc: Column, *names: str) -> Column:
+    """A struct with one field for each of the top-level ``names`` of an object: its ``kind`` (see ``kind_of``) and
+    its ``text`` (see ``text_of``)."""
+    keys = [json.dumps(name, ensure_ascii=False) for name in names]
+
+    @F.pandas_udf(T.StructType([T.StructField(name, FIELD) for name in names]))
+    def fields(texts: pd.Series) -> pd.DataFrame:
+        rows = [[{"kind": kind_of(v), "text": text_of(v)} for v in map((_object(t) or {}).get, keys)] for t in texts]
+        return pd.DataFrame(rows, columns=list(names))
+
+    return fields(doc)
 
 
-def json_field_text(doc: Column, field: str) -> Column:
-    """A top-level field of canonical JSON text as text: strings as stored, other values as their
-    JSON text, absent or null fields as null."""
-    doc = _readable(doc)
-    return F.get_json_object(doc, "$." + field) if field.isidentifier() else F.get_json_object(doc, f"$['{field}']")
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def json_keys(texts: pd.Series) -> pd.Series:
+    """Names of the top-level fields of an object."""
+    return texts.map(lambda t: [_string(k) for k in _object(t) or {}])
 
 
-def json_fields(doc: Column) -> Column:
-    """All top-level fields of canonical JSON text as a map, each value as ``json_field_text`` gives it."""
-    return F.from_json(_readable(doc), "map<string,string>")
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def json_field_texts(texts: pd.Series) -> pd.Series:
+    """All top-level fields of an object as text, by name."""
+    return texts.map(lambda t: {_string(k): text_of(v) for k, v in (_object(t) or {}).items()})
 
 
 def json_without_field(field: str):
     """A column function: canonical JSON text of an object without one top-level field."""
+    key = json.dumps(field, ensure_ascii=False)
 
     @F.pandas_udf(T.StringType())
     def without(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if (v := _load_object(t)) is None else _dump({k: x for k, x in v.items() if k != field}))
+        return texts.map(lambda t: None if (v := _object(t)) is None else object_text({k: x for k, x in v.items() if k != key}))
 
     return without
 
 
-def json_field_kind(doc: Column, field: str) -> Column:
-    """``'string'``, ``'number'``, ``'boolean'``, ``'object'``, ``'array'`` or null (absent or null)."""
-    v = F.try_parse_json(doc)
-    kind = F.lower(F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")))
-    return (
-        F.when(kind.isNull() | (kind == "void"), F.lit(None).cast("string"))
-        .when(kind == "string", F.lit("string"))
-        .when(kind.rlike("^(bigint|int|smallint|tinyint|decimal.*|double|float)$"), F.lit("number"))
-        .when(kind == "boolean", F.lit("boolean"))
-        .when(kind.startswith("object"), F.lit("object"))
-        .when(kind.startswith("array"), F.lit("array"))
-        .otherwise(kind)
-    )
-
-
 @F.pandas_udf(T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("objects", T.ArrayType(T.StringType())),
@@ -139,19 +218,10 @@ def json_field_kind(doc: Column, field: str) -> Column:
 def json_object_list(texts: pd.Series) -> pd.DataFrame:
     """A JSON file body as its objects: ``kind`` is ``'object'`` (one element) or ``'array'`` (one
     element per array item, null for items that are not objects); null for any other body."""
-    kinds, objects = [], []
-    for t in texts:
-        try:
-            v = json.loads(t, parse_constant=_no_constant) if t is not None else None
-        except (ValueError, RecursionError):
-            v = None
-        if isinstance(v, dict):
-            kinds.append("object")
-            objects.append([_dump(v)])
-        elif isinstance(v, list):
-            kinds.append("array")
-            objects.append([_dump(x) if isinstance(x, dict) else None for x in v])
+    rows = []
+    for found in map(parse, texts):
+        if isinstance(found, dict):
+            rows.append(("object", [object_text(found)]))
         else:
-            kinds.append(None)
-            objects.append(None)
-    return pd.DataFrame({"kind": kinds, "objects": objects})
+            rows.append((None, None) if found is None else ("array", [x if x[0] == "{" else None for x in found]))
+    return pd.DataFrame(rows, columns=["kind", "objects"])

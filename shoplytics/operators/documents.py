@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from shoplytics.functions.dates import iso_utc
-from shoplytics.functions.jsondoc import cleaned_document, json_field_kind, json_field_text, json_object_text
+from shoplytics.functions.jsondoc import cleaned_document, json_fields, json_keys, json_object_text
 from shoplytics.operators.cleaning import HOST_EVENT_TYPES
 
 LINE_KEY = ["file_name", "line_number"]
@@ -47,7 +47,7 @@ def clean_documents(lines: DataFrame) -> DataFrame:
 def field_census(documents: DataFrame) -> DataFrame:
     """``field, documents``: each top-level key of the good documents and how many documents hold it."""
     return (
-        documents.select(F.explode(F.json_object_keys("document")).alias("field"))
+        documents.select(F.explode(json_keys("document")).alias("field"))
         .groupBy("field")
         .agg(F.count(F.lit(1)).alias("documents"))
     )
@@ -61,11 +61,12 @@ def scan_documents(
 ) -> DataFrame:
     """Project fields of the documents as text (absent or null fields are null; non-string values give
     their JSON text), keeping documents whose ``type_field`` is one of ``where``."""
-    doc = F.col("document")
-    out = documents.select(*[json_field_text(doc, f).alias(f) for f in fields], json_field_kind(doc, type_field).alias("_k"))
+    fields = list(fields)
+    found = documents.select(json_fields(F.col("document"), *dict.fromkeys([*fields, type_field])).alias("_f"))
     if where is not None:
-        out = out.where((F.col("_k") == "string") & F.col(type_field).isin(list(where)))
-    return out.drop("_k")
+        kind = F.col("_f")[type_field]
+        found = found.where((kind["kind"] == "string") & kind["text"].isin(list(where)))
+    return found.select(*[F.col("_f")[f]["text"].alias(f) for f in fields])
 
 
 def scan_event_documents(lines: DataFrame, types: Iterable[str] = HOST_EVENT_TYPES) -> DataFrame:
@@ -77,9 +78,8 @@ def scan_event_documents(lines: DataFrame, types: Iterable[str] = HOST_EVENT_TYP
 
 def document_id_counts(lines: DataFrame) -> DataFrame:
     """``rows, distinct_ids, bad_rows`` of a dump: all lines, distinct string ``_id`` of good lines, bad lines."""
-    parsed = parse_lines(lines)
-    doc = F.col("document")
-    ids = F.when(json_field_kind(doc, "_id") == "string", json_field_text(doc, "_id"))
+    parsed = parse_lines(lines).select("good", json_fields(F.col("document"), "_id")["_id"].alias("key"))
+    ids = F.when(F.col("key.kind") == "string", F.col("key.text"))
     return parsed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(ids).alias("distinct_ids"),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from shoplytics.functions.jsondoc import json_fields, json_without_field
+from shoplytics.functions.jsondoc import json_field_texts, json_keys, json_without_field
 from shoplytics.sources.lists import CSV_OPTIONS
 
 JSON_WRITE_OPTIONS = {
@@ -87,11 +87,10 @@ def export_catalog(products: DataFrame, jsonl_path: str, csv_path: str, id_field
     jsonl_rows = write_json_lines(
         products.select(json_without_field(id_field)("document").alias("document")), jsonl_path, text_column="document"
     )
-    names = products.select(F.explode(F.json_object_keys("document")).alias("name")).distinct().collect()
-    fields = json_fields(F.col("document"))
+    names = products.select(F.explode(json_keys("document")).alias("name")).distinct().collect()
     obs = Observation("csv")
     flat = (
-        products.select(fields.alias("_fields"))
+        products.select(json_field_texts("document").alias("_fields"))
         .select(*[F.try_element_at("_fields", F.lit(n)).alias(n) for n in sorted({r["name"] for r in names} | {"product_id"})])
         .observe(obs, F.count(F.lit(1)).alias("rows"))
     )
