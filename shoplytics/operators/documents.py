@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from shoplytics.functions.dates import iso_utc
+from shoplytics.functions.eventdoc import TEXT_COLUMNS, event_fields
 from shoplytics.functions.jsondoc import cleaned_document, json_fields, json_keys, json_object_text
 from shoplytics.operators.cleaning import HOST_EVENT_TYPES
 
@@ -44,6 +45,16 @@ def clean_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_events(lines: DataFrame) -> DataFrame:
+    """Every line with ``good`` and the columns of the event table (see ``event_fields``), which are null for a bad
+    line. ``time_stamp`` is a timestamp."""
+    event = lines.select(*LINE_KEY, "line", event_fields("line").alias("e"))
+    return event.select(
+        *LINE_KEY, "line", "e.good", F.timestamp_seconds("e.seconds").alias("time_stamp"),
+        *[f"e.{name}" for name in (*TEXT_COLUMNS, "cart_products", "option")],
+    )
+
+
 def field_census(documents: DataFrame) -> DataFrame:
     """``field, documents``: each top-level key of the good documents and how many documents hold it."""
     return (
