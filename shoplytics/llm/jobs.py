@@ -45,10 +45,18 @@ def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
-    """Every document's place in training sequences of at most 2048 tokens."""
-    pieces = packing.token_pieces(docs, "doc_id", "text", packing.default_ranks_file(), SEQUENCE_TOKENS, with_ids=False)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS).withColumnRenamed("key", "doc_id")
+def packed_documents(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Every document's place in training sequences of at most 2048 tokens, and with ``with_ids`` the token ids too.
+
+    Places are found from lengths alone. The ids join them afterwards, so they are moved once."""
+    pieces = lambda ids: packing.token_pieces(docs, "doc_id", "text", packing.default_ranks_file(), SEQUENCE_TOKENS, with_ids=ids)
+    packed = packing.pack(pieces(False).drop("ids"), SEQUENCE_TOKENS)
+    if with_ids:
+        piece = ["key", "piece", "ids_crc32"]
+        ids = pieces(True).select(*piece, "ids").dropDuplicates(piece)
+        same = [packed[c].eqNullSafe(ids[c]) for c in piece]
+        packed = packed.join(ids, same[0] & same[1] & same[2]).select(*[packed[c] for c in packed.columns], ids["ids"])
+    return packed.withColumnRenamed("key", "doc_id")
 
 
 def packed_sequences_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,8 @@ GROUP_PIECES = 50_000
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
+#: Marks that the vocabulary reads as one token wherever a text holds them.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 
 @lru_cache(maxsize=2)
@@ -29,7 +31,7 @@ def _encoder(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def cut(total: int, size: int) -> list[tuple[int, int]]:
@@ -51,7 +53,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, ranks_file: str, size: in
               ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks_file).encode_ordinary
+        encode = partial(_encoder(ranks_file).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

@@ -35,7 +35,6 @@ def test_every_capacity_holds(rule):
 def test_packed_documents(spark):
     folder = os.environ["TOKENIZER_DIR"]
     oracle = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    oracle.encode_special_tokens = True
     texts = ["", None, "short text", "snow ☃ <|endoftext|> \n\n x" * 9, "many words in a row " * 40, "short text"]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     rows = packing.pack(packing.token_pieces(df, "id", "text", packing.default_ranks_file(folder), 64), 64).collect()
