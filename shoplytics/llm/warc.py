@@ -32,7 +32,7 @@ def write_archives(pages: DataFrame, key: str, uri: str, payload: str, folder: s
     Of rows whose payloads have equal bytes, at least ``least_bytes`` of them, the one with the smallest
     key is a response; the others are revisits that refer to it and hold no payload. A null payload is an
     empty one, a null address leaves its field out, line breaks in an address are percent-encoded. Rows
-    with a null key become records without a number.
+    with a null key become records without a number; rows with equal keys become a record each.
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("string")
     digests = saved(pages.select(F.col(key).alias("_key"), base32_sha1(body).alias("digest"), F.octet_length(body).alias("bytes")))
@@ -41,7 +41,8 @@ def write_archives(pages: DataFrame, key: str, uri: str, payload: str, folder: s
         .agg(F.min("_key").alias("_first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     )
     repeats = saved(
-        digests.join(firsts, "digest").where(F.col("_key") != F.col("_first")).select("_key", "_first").distinct()
+        digests.join(firsts, "digest").where(F.col("_key") != F.col("_first"))
+        .select("_key", "_first", F.col("digest").alias("_digest")).distinct()
     )
     field = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     name = lambda number: F.concat(F.lit("<urn:record:"), F.coalesce(number.cast("string"), F.lit("")), F.lit(">"))
@@ -61,10 +62,21 @@ def write_archives(pages: DataFrame, key: str, uri: str, payload: str, folder: s
         F.when(first.isNull(), F.octet_length(body)).otherwise(0).cast("string"), F.lit(END),
         F.when(first.isNull(), body).otherwise(""),
     )
-    joined = pages.join(_small(repeats), F.col(key) == F.col("_key"), "left")
+    joined = pages.join(_small(repeats), (F.col(key) == F.col("_key")) & (base32_sha1(body) == F.col("_digest")), "left")
     joined.select(record.alias("value")).write.option("lineSep", END).text(folder)
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session like this one that always splits the same files in the same way. Spark otherwise goes by the number
+    of cores that it has at the moment, which changes when an executor is lost or added."""
+    fixed = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            fixed.conf.set(name, value)
+    fixed.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    return fixed
+
+
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     """The archives cut at every occurrence of the record mark, in payloads too. ``seg`` orders a file's
     segments and is the same whenever the files are read with the same settings."""
@@ -167,7 +179,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     together again. What can't be reached from a file's start, such as anything after a damaged record,
     is no record; a folder of empty files gives no rows.
     """
-    segments = _segments(spark, folder)
+    segments = _segments(_with_fixed_splits(spark), folder)
     heads = saved(_true_heads(segments))
     parts = heads.where(F.col("head").isNotNull() & (F.col("seg") != F.col("head")))
     odd = saved(

@@ -48,6 +48,28 @@ def test_records_survive_marks_in_payloads_and_any_split(spark, tmp_path):
         spark.conf.set("spark.sql.files.openCostInBytes", open_cost)
 
 
+def test_the_number_of_cores_may_change_between_the_scans(spark, tmp_path):
+    pages = [(i, "u", f"{i} " * 50 + FAKE * (i % 3)) for i in range(200)]
+    warc.write_archives(spark.createDataFrame(pages, "id long, url string, html string").coalesce(2), "id", "url", "html", str(tmp_path / "w"))
+    cores, cost = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes"
+    usual = spark.conf.get(cost)
+    try:
+        spark.conf.set(cost, "1b")
+        read = warc.read_archives(spark, str(tmp_path / "w"))
+        for session in (spark, read.sparkSession):
+            session.conf.set(cores, "37")
+        assert sorted(bytes(r.payload).decode() for r in read.collect()) == sorted(p[2] for p in pages)
+    finally:
+        spark.conf.unset(cores)
+        spark.conf.set(cost, usual)
+
+
+def test_repeated_keys_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "u", "a"), (2, "u", "a"), (2, "u", "b"), (2, "u", "b"), (None, "u", "c")]
+    warc.write_archives(spark.createDataFrame(pages, "id long, url string, html string"), "id", "url", "html", str(tmp_path / "w"))
+    assert sorted(bytes(r.payload) for r in warc.read_archives(spark, str(tmp_path / "w")).collect()) == [b"", b"a", b"b", b"b", b"c"]
+
+
 def test_small_payloads_are_never_revisits_and_no_pages(spark, tmp_path):
     df = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "id long, url string, html string")
     warc.write_archives(df, "id", "url", "html", str(tmp_path / "w"), least_bytes=3)
