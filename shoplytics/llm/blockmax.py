@@ -37,16 +37,24 @@ def search_index(index: bytes, queries: pd.DataFrame, k: int) -> pd.DataFrame:
 
     A query's blocks are taken in order of their bounds, the greatest score that their documents could
     have. Once a bound is below the k-th score found, no later block can change the result.
+
+    Scores that double precision might round are computed in 64-bit integers, which takes longer. Weights so large
+    that a score could pass 64 bits are an error.
     """
     with np.load(io.BytesIO(index)) as file:
         keys, weights, most, least = (file[n] for n in ("keys", "weights", "most", "least"))
     terms, ids = matrix(queries["vector"]), queries["key"].to_numpy()
-    if np.abs(terms).sum(axis=1).max() * np.abs(weights).max() >= EXACT:
-        raise ValueError("weights are too large for exact scores")
+    greatest = np.abs(terms).sum(axis=1).max() * np.abs(weights).max()
+    if greatest >= 2.0**63:
+        raise ValueError("weights are so large that scores could pass 64 bits")
+    nothing = -np.inf
+    if greatest >= EXACT:
+        terms, weights, most, least = (x.astype(np.int64) for x in (terms, weights, most, least))
+        nothing = -np.iinfo(np.int64).max
     bounds = np.maximum(terms, 0) @ most.T + np.minimum(terms, 0) @ least.T
     order = np.argsort(-bounds, axis=1, kind="stable")
-    kth = np.full(len(ids), -np.inf)
-    best = np.full((len(ids), k), -np.inf)
+    kth = np.full(len(ids), nothing, dtype=weights.dtype)
+    best = np.full((len(ids), k), nothing, dtype=weights.dtype)
     found = []
     open_ = np.arange(len(ids))
     for turn in range(order.shape[1]):
@@ -59,8 +67,8 @@ def search_index(index: bytes, queries: pd.DataFrame, k: int) -> pd.DataFrame:
             rows = open_[block == b]
             span = slice(b * BLOCK_ROWS, (b + 1) * BLOCK_ROWS)
             scores = terms[rows] @ weights[span].T
-            scores[ids[rows][:, None] == keys[span][None, :]] = -np.inf
-            q, d = np.nonzero((scores >= kth[rows][:, None]) & (scores > -np.inf))
+            scores[ids[rows][:, None] == keys[span][None, :]] = nothing
+            q, d = np.nonzero((scores >= kth[rows][:, None]) & (scores > nothing))
             found.append((ids[rows][q], keys[span][d], scores[q, d]))
             merged = np.concatenate([best[rows], scores], axis=1)
             best[rows] = -np.partition(-merged, k - 1, axis=1)[:, :k]

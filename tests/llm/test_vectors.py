@@ -45,6 +45,19 @@ def test_exact_search_with_ties_and_odd_vectors(spark, monkeypatch):
         blockmax.search_index(blockmax.build_index(large), large, 5)
 
 
+def test_exact_search_with_large_values(spark):
+    rng = np.random.default_rng(9)
+    values = [[int(x) for x in rng.integers(-400_000_000, 400_000_000, 8)] for _ in range(300)]
+    values += [[x + 1 for x in values[0]], values[0]]  # scores that differ in their last digits, or not at all
+    items = vectors.usable(table(spark, list(enumerate(values))), "id", "v")
+    got = {}
+    for r in blockmax.top_k(items, items.where("key % 50 = 0"), 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.key, r.score))
+    for q in range(0, 302, 50):
+        scores = [(-sum(a * b for a, b in zip(values[q], v, strict=True)), i) for i, v in enumerate(values) if i != q]
+        assert got[q] == [(i, -s) for s, i in sorted(scores)[:5]]
+
+
 def test_graph_search_recall_and_repeated_vectors(spark, monkeypatch):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 8)) * 3
