@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -73,3 +74,14 @@ def new_hosts(events: DataFrame, types: Iterable[str] = HOST_EVENT_TYPES) -> Dat
         .groupBy("domain")
         .agg(F.min("day").alias("first_day"))
     )
+
+
+def hosts_of_day(events: DataFrame, day: date, types: Iterable[str] = HOST_EVENT_TYPES) -> DataFrame:
+    """Distinct hosts of the product-related events of one UTC day. The bounds on ``time_stamp`` reach the scan."""
+    start = datetime.combine(day, time(), timezone.utc)
+    return discover_hosts(events.where((F.col("time_stamp") >= start) & (F.col("time_stamp") < start + timedelta(days=1))), types)
+
+
+def unseen(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null keys of ``batch`` that ``seen`` lacks."""
+    return batch.select(key).where(F.col(key).isNotNull()).distinct().join(seen.select(key), key, "left_anti")

@@ -1,4 +1,4 @@
-"""What devices and orders went through: visits, abandoned carts, order referrers and lost orders.
+"""What devices and orders went through: visits, searches, carts, purchases, order referrers and lost orders.
 
 One device may hold a large share of all events. Events are therefore first reduced per device and short
 slice of time, and only those slices are ordered per device.
@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shoplytics.functions.text import safe_int_text
+from shoplytics.functions.text import WHITESPACE, safe_int_text, utrim
 from shoplytics.functions.urls import storefront_pattern, url_authority
-from shoplytics.operators.cleaning import CHECKOUT_EVENT, valid_place_condition
+from shoplytics.operators.cleaning import CHECKOUT_EVENT, resolved_product_id, valid_place_condition
 
 CART_EVENT = "add_to_cart_action"
+VIEW_EVENT = "view_product_detail"
+SEARCH_EVENT = "search_box_action"
 SESSION_GAP_MINUTES = 30
 
 
@@ -81,6 +83,94 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     )
 
 
+def product_conversion(events: DataFrame) -> DataFrame:
+    """Per product the number of devices that viewed it, put it into a cart and bought it, and the share of its
+    viewers that bought it at or after their first view.
+
+    Events are reduced to one row per product and device before devices are counted, so neither a popular
+    product nor a busy device gathers in one task. Product ids that are not whole numbers are left out.
+    """
+    kind, purchase = F.col("collection"), F.col("collection") == CHECKOUT_EVENT
+    products = (
+        F.when(purchase, F.col("cart_products.product_id"))
+        .when(kind == CART_EVENT, F.array(safe_int_text("product_id")))
+        .otherwise(F.array(safe_int_text(resolved_product_id())))
+    )
+    per_device = (
+        events.where(_has_device_and_time() & kind.isin(VIEW_EVENT, CART_EVENT, CHECKOUT_EVENT))
+        .select("device_id", "time_stamp", "collection", F.explode(products).alias("product_key"))
+        .where(F.col("product_key").isNotNull())
+        .groupBy("product_key", "device_id")
+        .agg(
+            F.min(F.when(kind == VIEW_EVENT, F.col("time_stamp"))).alias("_viewed"),
+            F.coalesce(F.bool_or(kind == CART_EVENT), F.lit(False)).alias("_carted"),
+            F.max(F.when(purchase, F.col("time_stamp"))).alias("_bought"),
+        )
+    )
+    return (
+        per_device.groupBy("product_key")
+        .agg(
+            F.count("_viewed").alias("viewing_devices"), F.count_if("_carted").alias("carting_devices"),
+            F.count("_bought").alias("buying_devices"), F.count_if(F.col("_bought") >= F.col("_viewed")).alias("converted_devices"),
+        )
+        .withColumn("conversion", F.try_divide("converted_devices", "viewing_devices"))
+    )
+
+
+def search_term(text: str) -> Column:
+    """What a visitor typed, in lower case and with single spaces; null where it is blank."""
+    return F.nullif(utrim(F.regexp_replace(F.lower(text), f"[{WHITESPACE}]+", " ")), F.lit(""))
+
+
+def search_outcomes(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per search term the number of searches, and of those that led to a viewed product, a cart addition or an order.
+
+    A search leads to what follows in its visit (see ``shopping_sessions``) until the next later search. Each event
+    finds its search within its slice of time; the events before a slice's first search take the last search of the
+    visit's earlier slices, for which one row per slice is enough. Copies of a search count once. Searches without
+    a device or time are counted but lead to nothing.
+    """
+    steps = {"viewed": VIEW_EVENT, "carted": CART_EVENT, "ordered": CHECKOUT_EVENT}
+    term = F.when(F.col("collection") == SEARCH_EVENT, search_term("key_search"))
+    searches = (
+        events.select("_id", "device_id", "time_stamp", term.alias("term")).where(F.col("term").isNotNull()).distinct()
+        .groupBy("term", "device_id", F.col("time_stamp").alias("_search")).agg(F.count(F.lit(1)).alias("_searches"))
+    )
+    so_far = Window.partitionBy("device_id", "_slice").orderBy("time_stamp").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    parts = (
+        events.where(_has_device_and_time())
+        .select("device_id", "time_stamp", "collection", _slice(gap_minutes), F.when(term.isNotNull(), F.col("time_stamp")).alias("_search"))
+        .withColumn("_search", F.max("_search").over(so_far))
+        .groupBy("device_id", "_slice", "_search")
+        .agg(
+            F.min("time_stamp").alias("_from"), F.max("time_stamp").alias("_to"),
+            *[F.coalesce(F.bool_or(F.col("collection") == kind), F.lit(False)).alias(name) for name, kind in steps.items()],
+        )
+    )
+    in_time = Window.partitionBy("device_id").orderBy("_slice")
+    pause = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(in_time))
+    in_visit = Window.partitionBy("device_id", "_visit").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        parts.groupBy("device_id", "_slice")
+        .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.max("_search").alias("_last"))
+        .withColumn("_starts", F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("long"))
+        .withColumn("_visit", F.sum("_starts").over(in_time))
+        .select("device_id", "_slice", F.max("_last").over(in_visit).alias("_before"))
+    )
+    outcomes = (
+        parts.join(carried, ["device_id", "_slice"])
+        .groupBy("device_id", F.coalesce("_search", "_before").alias("_search")).agg(*[F.bool_or(name).alias(name) for name in steps])
+    )
+    return (
+        searches.join(outcomes, ["device_id", "_search"], "left").groupBy("term")
+        .agg(
+            F.sum("_searches").alias("search_count"),
+            *[F.coalesce(F.sum(F.when(F.col(name), F.col("_searches"))), F.lit(0)).alias(f"{name}_count") for name in steps],
+        )
+    )
+
+
 def order_referrers(events: DataFrame, brand: str) -> DataFrame:
     """Per successful checkout the outside site that last led its device to the shop, and when.
 

@@ -7,6 +7,9 @@ read from.
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplytics.operators import crawl, discovery
@@ -93,6 +96,32 @@ def new_hosts_job(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.schema("domain string, first_day date").parquet(path)
 
 
+def append_new_hosts(spark: SparkSession, root: str, host_list: str, day: date) -> DataFrame:
+    """Daily run of host discovery: the hosts of ``day`` that the stored list lacks are appended to it as the
+    partition ``first_day=<day>`` and returned.
+
+    ``host_list`` is a list as ``new_hosts_job`` writes it, or a folder that doesn't exist yet. Only the day's
+    events are read. A rerun appends only what an interrupted run left out.
+    """
+    partition = f"{host_list.rstrip('/')}/first_day={day.isoformat()}"
+    found = discovery.hosts_of_day(RawTables(spark, root).shop_events, day)
+    checkpoint_root(spark)
+    new = discovery.unseen(found, stored_host_list(spark, host_list), "domain").checkpoint()
+    new.write.mode("append").parquet(partition)
+    return new.select("domain", F.lit(day).alias("first_day"))
+
+
+def stored_host_list(spark: SparkSession, host_list: str) -> DataFrame:
+    """``domain, first_day`` of the stored host list; no rows where none is stored yet."""
+    schema = "domain string, first_day date"
+    try:
+        return spark.read.schema(schema).parquet(host_list)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_key_list_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Round trip of the host list (with header) and the per-shard id lists (without) through CSV."""
     folder = run_folder(spark, "key_lists") if out is None else f"{out}/key_lists"

@@ -1,8 +1,12 @@
-"""Visits, abandoned carts, order referrers and lost orders on small event tables made up here."""
+"""Visits, searches, conversion, abandoned carts, order referrers and lost orders on small event tables made up here."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import defaultdict
+
+from pyspark.sql import functions as F
 
 from shoplytics.operators import journeys
 
@@ -85,3 +89,51 @@ def test_why_an_order_is_lost(spark):
     assert rows(journeys.lost_orders(df, places), "event_id", "reason") == [
         ("a", "no_cart"), ("b", "no_items"), ("e", "no_place"), ("f", "no_place"), ("h", "no_items"),
     ]
+
+
+def test_devices_that_view_cart_and_buy_a_product(spark):
+    cart = lambda *ids: {"cart_products": [(i, "1") for i in ids]}
+    df = events(
+        spark, event("a", "d", 5, product_id="7"), event("b", "d", 5, "checkout_success", **cart(7, 7, None)), event("c", "e", 9, product_id="7"),
+        event("e", "e", 8, "checkout_success", **cart(7)), event("f", "f", 1, "add_to_cart_action", product_id="8"),
+        event("g", "f", 1, product_id="x"), event("h", "", 1, product_id="7"), event("i", "g", None, product_id="7"), event("j", "g", 1, product_id=" 7 "),
+    ).withColumn("viewing_product_id", F.lit("9"))
+    assert rows(journeys.product_conversion(df), "*") == [(7, 3, 0, 2, 1, 1 / 3), (8, 0, 1, 0, 0, None)]
+
+
+def follow_searches(found):
+    """What each search leads to, event by event."""
+    result = defaultdict(lambda: [0, 0, 0, 0])
+    steps = ["view_product_detail", "add_to_cart_action", "checkout_success"]
+    searches = {e["_id"]: e for e in found if e["collection"] == "search_box_action" and (e["key_search"] or "").strip()}
+    for search in searches.values():
+        total = result[" ".join(search["key_search"].lower().split())]
+        total[0] += 1
+        if not search["device_id"] or search["time_stamp"] is None:
+            continue
+        own = [e for e in found if e["device_id"] == search["device_id"] and e["time_stamp"] is not None]
+        end, led = search["time_stamp"], set()
+        later = min((s["time_stamp"] for s in searches.values() if s in own and s["time_stamp"] > end), default=None)
+        for e in sorted((e for e in own if e["time_stamp"] >= end), key=lambda e: e["time_stamp"]):
+            if e["time_stamp"] - end > dt.timedelta(minutes=30) or (later and e["time_stamp"] >= later):
+                break
+            end = e["time_stamp"]
+            led.add(e["collection"])
+        for place, step in enumerate(steps, 1):
+            total[place] += step in led
+    return sorted((term, *counts) for term, counts in result.items())
+
+
+def test_searches_lead_to_what_follows_until_the_next_search(spark):
+    rng = random.Random(4)
+    kinds = ["view_product_detail", "add_to_cart_action", "checkout_success", "search_box_action", "listing", "listing"]
+    found = [
+        event(f"e{i}", rng.choice(["d", "d", "d", "e", "", None]), rng.choice([None] + list(range(0, 2400, 7)) * 3), rng.choice(kinds))
+        | {"key_search": rng.choice(["Ring", " ring ", "gold   RING", "", " ", None, "é"])}
+        for i in range(400)
+    ]
+    found += found[:50]
+    schema = "_id string, device_id string, time_stamp timestamp, collection string, key_search string"
+    df = spark.createDataFrame([tuple(e.values()) for e in found], schema)
+    got = rows(journeys.search_outcomes(df), "*")
+    assert got == follow_searches(found) and sum(r[3] for r in got) > 3
