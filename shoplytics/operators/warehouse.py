@@ -24,6 +24,7 @@ from shoplytics.functions.text import (
 )
 from shoplytics.operators.cleaning import CHECKOUT_EVENT, filter_valid_timestamps, valid_place_condition
 from shoplytics.operators.relational import bounded_broadcast
+from shoplytics.session import checkpoint_root
 
 FACT_COLUMNS = (
     "sales_hash_key",
@@ -259,6 +260,43 @@ def fact_sales_order(
     return fact_from_lines(order_lines_local(events, geo, localized_prices), rates, one_rate)
 
 
+def changed_fact_rows(stored: DataFrame, events: DataFrame, arrived: DataFrame, geo: DataFrame, rates: DataFrame) -> DataFrame:
+    """What newly ``arrived`` events change in the ``stored`` sales fact: its columns and ``change``.
+
+    ``events`` are all events, the arrived ones included. Only orders with an arrived checkout can change, so only
+    their lines are computed again and compared with their stored rows. A row that the fact loses is a ``'delete'``,
+    one that it gains an ``'insert'``; amounts that differ by rounding alone are equal.
+    """
+    checkpoint_root(stored.sparkSession)
+    order = surrogate_key("ip", "order_id").alias("_order")
+    touched = filter_checkouts(arrived).select(order).distinct()
+    affected = filter_checkouts(events).select("*", order).join(touched, "_order", "left_semi")
+    new = fact_sales_order(affected, geo, rates).select(*FACT_COLUMNS).checkpoint()
+    order_lines = ["sales_hash_key", "order_key", "ip_address"]
+    old = stored.select(*FACT_COLUMNS).join(new.select(*order_lines).distinct(), order_lines, "left_semi").select(*FACT_COLUMNS)
+
+    amounts = ("product_price_usd", "line_total_usd")
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    same = F.lit(True)
+    for c in FACT_COLUMNS:
+        equal = a(c).eqNullSafe(b(c))
+        if c in amounts:
+            equal = equal | F.coalesce(F.abs(a(c) - b(c)) <= 1e-9 * F.greatest(F.abs(a(c)), F.abs(b(c))), F.lit(False))
+        same = same & equal
+    only = lambda rows, others, change: rows.alias("a").join(others.alias("b"), same, "left_anti").select(F.lit(change).alias("change"), *FACT_COLUMNS)
+    return only(old, new, "delete").unionByName(only(new, old, "insert"))
+
+
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored fact without the deleted and with the inserted rows of ``changed_fact_rows``."""
+    deleted = changes.where(F.col("change") == "delete").alias("b")
+    same = F.lit(True)
+    for c in FACT_COLUMNS:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    kept = stored.select(*FACT_COLUMNS).alias("a").join(deleted, same, "left_anti")
+    return kept.unionByName(changes.where(F.col("change") == "insert").select(*FACT_COLUMNS))
+
+
 # ----------------------------------------------------------------------------- other staging models
 
 def stg_date(events: DataFrame) -> DataFrame:

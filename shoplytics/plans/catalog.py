@@ -105,6 +105,11 @@ def refresh_product_catalog_job(spark: SparkSession, root: str, out: str | None
     return spark.read.parquet(path)
 
 
+def storefront_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each crawled product costs per storefront in US dollars, to find storefronts priced out of line."""
+    return cat.storefront_prices(loaded_documents(spark, root)[0], RawTables(spark, root).currency_rates)
+
+
 def append_documents_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Crawled documents appended to the collection of catalogue documents; rejected files reported by path."""
     docs, rejected = loaded_documents(spark, root)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplytics.operators import marts, quality, warehouse as wh
-from shoplytics.session import warehouse_root
+from shoplytics.operators.addresses import locate_addresses
+from shoplytics.session import run_folder, warehouse_root
 from shoplytics.sources.tables import RawTables, publish_table, publish_view
 
 NAMESPACE = "shop"
@@ -320,3 +321,28 @@ def run_quality_checks_job(spark: SparkSession, root: str, out: str | None = Non
     built = build_models(spark, root, out)
     report = quality.quality_report(built)
     return publish_table(report, _out(spark, out), "quality_report", NAMESPACE, files=1)
+
+
+# ----------------------------------------------------------------------------- updates
+
+def update_sales_fact(
+    stored: DataFrame, events: DataFrame, arrived: DataFrame, geo: DataFrame, rates: DataFrame, out: str | None = None
+) -> DataFrame:
+    """Bring a stored sales fact up to date with newly arrived events (see ``changed_fact_rows``).
+
+    The changes and the updated fact are written to a new folder, never over the table read. Returns the changes.
+    """
+    spark = stored.sparkSession
+    folder = out or run_folder(spark, "fact_sales_order")
+    wh.changed_fact_rows(stored, events, arrived, geo, rates).write.parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    wh.with_changes(stored, changes).write.parquet(f"{folder}/fact_sales_order")
+    return changes
+
+
+def locate_event_addresses(events: DataFrame, ranges: DataFrame, out: str | None = None) -> DataFrame:
+    """The address lookup that the warehouse reads (``ip_places``), made from a table of address ranges and written
+    as a new table."""
+    path = out or run_folder(events.sparkSession, "ip_places")
+    locate_addresses(events, ranges).write.parquet(path)
+    return events.sparkSession.read.parquet(path)
