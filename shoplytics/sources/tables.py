@@ -54,10 +54,7 @@ def read_file_bodies(spark: SparkSession, folder: str, glob: str = "*.json") ->
     so a crawler's folder of result files feeds the same ingest as the stored table. Files are read
     in parallel, one split per file."""
     return (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .text(folder)
+        spark.read.text(folder, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
     )
 
