@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shoplytics.llm.storage import saved
 
 WORD = re.compile(r"[^\W_]+(?:[@$*][^\W_]+)*")
-QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“')
+#: A quotation of any length within a line. An opening mark that isn't closed before the next one opens nothing.
+QUOTED = re.compile(r'"[^"\n]++"|“[^“”\n]++”|«[^«»\n]++»|„[^„“\n]++“')
 #: Rows of a table of labels that a model learns from at most; a hash of the key picks them.
 TRAINING_ROWS = 20_000
+#: Terms of a lexicon at most, those that mark toxic texts most.
 LEXICON_SIZE = 500
+#: Ordinary words at most, the most frequent ones, that are told from misspelled terms.
+LOOK_ALIKES = 10_000
 #: Words around a term that are scored together.
 WINDOW = 25
 #: Terms of at least this length are also found with one letter wrong, missing or too many.
@@ -226,13 +230,15 @@ def _fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> tupl
 
 
 def learn(
-    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, training_rows: int = TRAINING_ROWS
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, training_rows: int = TRAINING_ROWS,
+    lexicon_size: int = LEXICON_SIZE, look_alikes: int = LOOK_ALIKES,
 ) -> ToxicityModel:
     """Fit a model to ``labels`` (key, label 0 or 1) of ``docs``.
 
     At most ``training_rows`` labelled rows are used, picked by a hash of the key; rows with a null key
-    or label are left out. The lexicon holds the terms that mark toxic texts most, with their log-odds; a word
-    beginning is left out where a longer term explains it, as "idio" by "idiot".
+    or label are left out. The lexicon holds the ``lexicon_size`` terms that mark toxic texts most, with their
+    log-odds; a word beginning is left out where a longer term explains it, as "idio" by "idiot". The ``look_alikes``
+    most frequent words of clean texts that resemble a term don't count as its misspellings.
     With no row of one of the labels there is nothing to tell apart: the lexicon is empty and every text
     gets the same low score.
     """
@@ -251,21 +257,21 @@ def learn(
     odds = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("clean") + 0.5) / (totals[0] + 1))
     marked = (
         counts.where(F.col("toxic") >= max(3, totals[1] // 200)).withColumn("weight", odds).where("weight > 1.5")
-        .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term", "stem").limit(2 * LEXICON_SIZE).collect()
+        .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term", "stem").limit(2 * lexicon_size).collect()
     )
     longest = [r for r in marked if not (r["stem"] and any(
         o["term"].startswith(r["term"]) and o is not r and o["toxic"] >= 0.95 * r["toxic"] and len(o["term"]) >= len(r["term"]) + o["stem"]
         for o in marked
     ))]
-    terms = [Term(r["term"], r["stem"], float(r["weight"])) for r in longest[:LEXICON_SIZE]]
-    model = ToxicityModel(terms, _look_alikes(counts, terms))
+    terms = [Term(r["term"], r["stem"], float(r["weight"])) for r in longest[:lexicon_size]]
+    model = ToxicityModel(terms, _look_alikes(counts, terms, look_alikes))
     rows = texts.select("label", "text").mapInPandas(_featuriser(model, "label long"), "label long, features array<double>").collect()
     features = np.array([r["features"] for r in rows])
     model.mean, model.scale, model.coefficients = _fit(features, np.array([r["label"] for r in rows], dtype=float))
     return model
 
 
-def _look_alikes(counts: DataFrame, terms: list[Term]) -> frozenset[str]:
+def _look_alikes(counts: DataFrame, terms: list[Term], most: int) -> frozenset[str]:
     """The most frequent words of clean texts that are one letter away from a term, such as ordinary
     words that happen to resemble it."""
 
@@ -275,7 +281,7 @@ def _look_alikes(counts: DataFrame, terms: list[Term]) -> frozenset[str]:
         return words.map(lambda w: bool((hit := lexicon.match(w)) and not hit[1]))
 
     plain = counts.where(~F.col("stem") & (F.col("clean") >= 2) & (F.col("clean") > F.col("toxic")))
-    return frozenset(r["term"] for r in plain.where(resembles("term")).orderBy(F.desc("clean"), "term").limit(10_000).collect())
+    return frozenset(r["term"] for r in plain.where(resembles("term")).orderBy(F.desc("clean"), "term").limit(most).collect())
 
 
 def _featuriser(model: ToxicityModel, first: str):

@@ -9,7 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shoplytics.llm import components, simhash
+from shoplytics.llm import simhash
+from shoplytics.operators import components
 
 
 def slow_fingerprint(text: str | None, n: int = 3) -> int:
