@@ -50,8 +50,9 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
 
 def compact_text(spark: SparkSession, source_glob: str, out: str, files: int = 1) -> DataFrame:
     """Merge the text files matching ``source_glob`` into ``files`` output files, lines unchanged
-    (their order is not kept). Returns the merged lines as read back."""
-    read_text_lines(spark, source_glob).coalesce(files).write.mode("errorifexists").option("lineSep", "\n").text(out)
+    (their order is not kept). Many tasks read; only the writing is left to one task for each output file, which gets
+    its lines compressed. Returns the merged lines as read back."""
+    read_text_lines(spark, source_glob).repartition(files).write.mode("errorifexists").option("lineSep", "\n").text(out)
     return read_text_lines(spark, out)
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from shoplytics.plans import documents as D
+from shoplytics.sources.export import compact_text
 
 HOST_TYPES = {
     "view_product_detail", "select_product_option", "select_product_option_quality",
@@ -193,3 +195,24 @@ def test_dump_parts_are_merged_per_prefix(spark, tmp_path):
     merged = {p.parent.name: sorted(p.read_text().splitlines()) for p in (tmp_path / "out/merged").glob("*/*.txt")}
     assert merged == {"prefix=part": ['{"a": 1}', '{"a": 2}'], "prefix=other": ['{"option": []}']}
     assert [(r.file_name, r.line_number) for r in spark.read.json(str(tmp_path / "out/rejected")).collect()] == [("part1.jsonl", 2)]
+
+
+def largest_stage(spark, action) -> int:
+    """The number of tasks of the largest stage that an action runs."""
+    group = f"group-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    action()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max(s.numTasks for s in stages if s)
+
+
+def test_many_tasks_read_what_is_merged(spark, tmp_path):
+    spark.range(0, 400, 1, 4).selectExpr("repeat(cast(id as string), 100)").write.text(str(tmp_path / "parts"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert largest_stage(spark, lambda: compact_text(spark, f"{tmp_path}/parts", f"{tmp_path}/merged")) > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(list((tmp_path / "merged").glob("*.txt"))) == 1
+    assert spark.read.text(f"{tmp_path}/merged").distinct().count() == 400
