@@ -216,3 +216,17 @@ def test_many_tasks_read_what_is_merged(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(list((tmp_path / "merged").glob("*.txt"))) == 1
     assert spark.read.text(f"{tmp_path}/merged").distinct().count() == 400
+
+
+def test_dump_is_written_without_sorting_it(spark, tmp_path, monkeypatch):
+    """Writers that may keep several files open need no memory for a sort."""
+    open_files = []
+    write = D.write_json_lines
+
+    def noted(df, *args, **options):
+        open_files.append(int(df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(df, *args, **options)
+
+    monkeypatch.setattr(D, "write_json_lines", noted)
+    lines = spark.createDataFrame([("part0.jsonl", 1, '{"a": 1}')], "file_name string, line_number long, line string")
+    assert D.export_event_dump(lines, f"{tmp_path}/out")["written"] == 1 and open_files == [D.OPEN_FILES]
