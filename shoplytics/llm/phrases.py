@@ -30,8 +30,8 @@ SAMPLE_COUNT = 2
 #: for each proposal, but at most these (32 MB). In a crowded set some phrases are counted needlessly; none is missed.
 SET_BITS = 1 << 28
 _PART_BITS = 1 << 20
-#: Bytes of text that a task counts at a time.
-_TEXT_BYTES = 4 << 20
+#: Bytes of text that a task counts at a time; counting takes many times as much memory.
+_TEXT_BYTES = 2 << 20
 _BREAK = b"\xff"
 #: Lower-cases A-Z and marks the characters that end a piece of text with a byte that UTF-8 never has.
 _PIECES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256)).lower()
