@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from shoplytics.llm import lines
 
 WORDS = ["amber", "basalt", "copper", "dune", "ember", "flint", "grove", "harbour", "islet", "juniper", "kelp", "lagoon"]
@@ -62,3 +64,16 @@ def test_lines_with_changed_words_are_found(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.key for r in lines.repeated_lines(df, "doc_id", "text").collect()}
     assert 1900 in found and min(found) >= 1000 and len(found) >= 0.97 * 301
+
+
+@pytest.mark.parametrize("crowded", [lines.CROWDED, 10])
+def test_every_line_of_a_block_is_compared(spark, monkeypatch, crowded):
+    """Lines made up here have only a phrase in common, and each has one near copy."""
+    monkeypatch.setattr(lines, "CROWDED", crowded)
+    rng = random.Random(3)
+    rows = []
+    for i in range(60):
+        word = "".join(rng.choice("bcdfghjklmnp") for _ in range(26))
+        rows += [(i, f"please read these general terms {word}"), (100 + i, f"please read these general terms {word[:8]}z{word[9:]}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.key for r in lines.repeated_lines(df, "doc_id", "text").collect()) == list(range(100, 160))
