@@ -31,7 +31,7 @@ SAMPLE_COUNT = 2
 SET_BITS = 1 << 28
 _PART_BITS = 1 << 20
 #: Bytes of text that a task counts at a time; counting takes many times as much memory.
-_TEXT_BYTES = 2 << 20
+_TEXT_BYTES = 4 << 20
 _BREAK = b"\xff"
 #: Lower-cases A-Z and marks the characters that end a piece of text with a byte that UTF-8 never has.
 _PIECES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256)).lower()
@@ -88,6 +88,8 @@ def count_phrases(
     size = len(numbers) - 1
     if not size:
         return
+    # One object for each different word takes far less memory than one for each place.
+    tokens = np.array([*numbers], dtype=object)[word + 1].tolist()
     seed = xxhash.xxh64_intdigest(lang.encode())
     word_hash = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers if w != _BREAK], dtype=np.uint64)
     start = np.flatnonzero(word >= 0)
