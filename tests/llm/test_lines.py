@@ -77,3 +77,15 @@ def test_every_line_of_a_block_is_compared(spark, monkeypatch, crowded):
         rows += [(i, f"please read these general terms {word}"), (100 + i, f"please read these general terms {word[:8]}z{word[9:]}")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.key for r in lines.repeated_lines(df, "doc_id", "text").collect()) == list(range(100, 160))
+
+
+def test_lines_with_only_a_phrase_in_common_make_no_pairs(spark):
+    """Edit distances are only left for lines that may be similar; those made up here have five of six words in common."""
+    rng = random.Random(4)
+    rows = [(i, "please read these general terms " + "".join(rng.choice("bcdfghjklmnp") for _ in range(26))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    blocks = lines.shared_blocks(lines.line_blocks(docs.select(docs.doc_id.alias("key"), docs.text.alias("line")))).cache()
+    texts = blocks.select("node").distinct().join(docs.selectExpr("xxhash64(text) AS node", "text AS words"), "node")
+    groups = spark.createDataFrame([], "node long, component long")
+    assert blocks.count() >= 60 and texts.count() == 60
+    assert lines.open_pairs(blocks, texts, groups, 0.8).isEmpty()
