@@ -30,6 +30,8 @@ SAMPLE_COUNT = 2
 #: for each proposal, but at most these (32 MB). In a crowded set some phrases are counted needlessly; none is missed.
 SET_BITS = 1 << 28
 _PART_BITS = 1 << 20
+#: Only these bits of a phrase's hash are exchanged: more than the set tells apart, and few enough to keep many rows small.
+_SENT_BITS = np.uint64((1 << 40) - 1)
 #: Bytes of text that a task counts at a time; counting takes many times as much memory.
 _TEXT_BYTES = 4 << 20
 _BREAK = b"\xff"
@@ -70,7 +72,8 @@ class PhraseSet:
 
 def _table(lang: str | None, phrases: list[str] | None, words: int, hashes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
     text = lambda values: pd.Series(values, index=range(len(n)), dtype=object)
-    return pd.DataFrame({"lang": text(lang), "phrase": text(phrases), "words": words, "hash": hashes, "n": n})
+    sent = (hashes & _SENT_BITS).view(np.int64) if phrases is None else 0
+    return pd.DataFrame({"lang": text(lang), "phrase": text(phrases), "words": words, "hash": sent, "n": n})
 
 
 def count_phrases(
@@ -78,9 +81,10 @@ def count_phrases(
 ) -> Iterator[pd.DataFrame]:
     """Counts of the phrases in pieces of text, as (lang, phrase, words, hash, n), one table for each length.
 
-    The first pass counts the phrases in ``known`` whose parts are all in it too, and without their text their
-    border. The number of words comes first, as the count of phrases of no words. With ``failures``, it counts
-    instead the phrases that hold one of these, if the first pass hasn't."""
+    The first pass counts the phrases in ``known`` whose parts are all in it too, and their border by hash alone: with
+    neither text nor language, and as one word whatever their length, since equal columns take hardly any room. The
+    number of words comes first, as the count of phrases of no words. With ``failures``, it counts instead the phrases
+    that hold one of these, if the first pass hasn't."""
     data = _BREAK.join(t.encode("utf-8", "surrogatepass").translate(_PIECES) for t in texts)
     tokens = data.replace(_BREAK, b" \xff ").split()
     numbers = defaultdict(count().__next__, {_BREAK: -1})
@@ -94,7 +98,7 @@ def count_phrases(
     word_hash = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers if w != _BREAK], dtype=np.uint64)
     start = np.flatnonzero(word >= 0)
     if failures is None:
-        yield _table(lang, None, 0, np.zeros(1, dtype=np.int64), np.array([len(start)]))
+        yield _table(lang, None, 0, np.zeros(1, dtype=np.uint64), np.array([len(start)]))
     # For each place in the text: the number of the phrase that begins there, whether the first pass counts it, and
     # whether it holds a failure.
     code, hashes = word[start], np.zeros(1, dtype=np.uint64)
@@ -112,9 +116,9 @@ def count_phrases(
         some = np.flatnonzero(holds & ~counted if failures else counted)
         if len(some):
             text = [b" ".join(tokens[i:i + words]).decode() for i in at[some].tolist()] if known.bits is not None else None
-            yield _table(lang, text, words, hashes[some].view(np.int64), n[some])
+            yield _table(lang, text, words, hashes[some], n[some])
         if not failures and not counted.all():
-            yield _table(None, None, words, hashes[~counted].view(np.int64), n[~counted])
+            yield _table(None, None, 1, hashes[~counted], n[~counted])
         if words == longest:
             return
         # A phrase can be frequent only if it and the one that begins a word later can be.

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -77,6 +78,16 @@ def test_texts_are_counted_a_bounded_number_of_bytes_at_a_time(monkeypatch):
     assert list(phrases._chunks([batch])) == [("de", ["b"]), ("en", ["a" * 6, "c" * 4]), ("en", ["d"]), ("en", ["e" * 50])]
 
 
+def test_border_phrases_are_exchanged_as_short_hashes():
+    nothing = phrases.PhraseSet(1 << 10, np.zeros(128, dtype=np.uint8))
+    everything = phrases.PhraseSet(1 << 10)
+    text = " ".join(map(str, range(500)))
+    border = pd.concat([*phrases.count_phrases([text], "en", 4, nothing)][1:])
+    assert len(border) == 500 and border["hash"].between(0, 2**40 - 1).all()
+    assert set(border["hash"]) == set([*phrases.count_phrases([text], "en", 1, everything)][1]["hash"])
+    assert len(border.drop(columns="hash").drop_duplicates()) == 1
+
+
 def test_empty_tables(spark):
     assert collocations(spark.createDataFrame([], SCHEMA), "text", "lang").count() == 0
     assert collocations(spark.createDataFrame([(None, None, 1, "")], SCHEMA), "text", "lang").count() == 0
